@@ -17,7 +17,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tickerflow") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "tickerflow",
+    extra: dict[str, str] | None = None,
+) -> SparkSession:
     """A session for local runs; on a cluster use the cluster's own builder."""
     builder = (
         SparkSession.builder.master(master)
@@ -25,7 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

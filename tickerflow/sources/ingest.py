@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tickerflow.functions.columns import month_of
@@ -17,20 +16,18 @@ def ingest_bars(spark: SparkSession, parsed: DataFrame, dest: str) -> DataFrame:
 
     No shuffle: each task sorts its own rows by month and ticker and writes
     one file per month it holds, so a large ticker or month is spread over
-    all tasks.  The rows written are counted during the write itself and
-    compared with the rows read back; any difference raises.
+    all tasks.  The parsed rows are counted and compared with the rows read
+    back (a count from Parquet footers); any difference raises.
     """
     rows = parsed.select(*BAR_SCHEMA.fieldNames(), month_of("datetrans").alias("month"))
-    seen = Observation("ingest")
-    observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
     (
-        observed.sortWithinPartitions("month", "ticker", "datetrans")
+        rows.sortWithinPartitions("month", "ticker", "datetrans")
         .write.mode("overwrite")
         .partitionBy("month")
         .parquet(dest)
     )
     written = spark.read.schema(INGESTED_SCHEMA).parquet(dest)
-    expected = seen.get["rows"]
+    expected = parsed.count()
     actual = written.count()
     if actual != expected:
         raise RuntimeError(f"ingest wrote {actual} rows but parsed {expected}")
