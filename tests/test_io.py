@@ -95,3 +95,22 @@ def test_catalog_registration_is_replaceable(spark):
     databases, tables = catalog.list_tables(spark, "testmarket")
     assert "testmarket" in databases and "t" in tables
     assert os.path.exists(path)
+
+
+def test_reading_a_folder_of_files_matches_parsed_lines(spark):
+    import datetime
+
+    folder = fresh("landing")
+    os.makedirs(folder)
+    for name, sep in (("x.csv", ","), ("y.tsv", "\t")):
+        with open(os.path.join(folder, name), "w", newline="") as out:
+            out.write("\n".join(line.replace(",", sep) for line in DIRTY_LINES) + "\n")
+    got = bar_files.read_bar_files(spark, os.path.join(folder, "x.csv"))
+    tabbed = bar_files.read_bar_files(spark, os.path.join(folder, "y.tsv"), sep="\t")
+    lines = spark.createDataFrame(
+        [(1, "x.csv", datetime.datetime(2015, 7, 2), i + 1, line) for i, line in enumerate(DIRTY_LINES)],
+        BAR_LINES_SCHEMA,
+    )
+    want = sorted(map(tuple, bar_files.parse_bar_lines(lines).collect()), key=str)
+    assert sorted(map(tuple, got.drop("file_name").collect()), key=str) == want
+    assert sorted(map(tuple, tabbed.drop("file_name").collect()), key=str) == want

@@ -17,6 +17,7 @@ from tickerflow.plans import (
     exports,
     liquidity,
     model,
+    quality,
     ranges,
     rankings,
     returns,
@@ -226,6 +227,10 @@ def fill_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     return liquidity.fill_liquidity(load_fills(spark, data_dir), load_bars(spark, data_dir))
 
 
+def bar_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.bar_quality(load_bars(spark, data_dir))
+
+
 def watchlist_unknown_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.watchlist_unknown_tickers(load_watchlists(spark, data_dir), load_bars(spark, data_dir))
 

@@ -9,6 +9,8 @@ rows are kept with nulls instead of failing the load.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,18 +52,20 @@ def clean_line(line: str | Column = "line") -> Column:
     return F.regexp_replace(F.regexp_replace(c, _TRAILING_CR, ""), _LEADING_BOM, "")
 
 
-def line_fields(line: str | Column = "line") -> Column:
-    """All comma-separated fields of a cleaned line, trailing empty fields kept."""
-    return F.split(clean_line(line), ",", -1)
+def line_fields(line: str | Column = "line", sep: str = ",") -> Column:
+    """All fields of a cleaned line split at every ``sep``, trailing empty fields kept."""
+    return F.split(clean_line(line), re.escape(sep), -1)
 
 
-def positional_text(lines: DataFrame, n_columns: int = 9, keep: tuple[str, ...] = ()) -> DataFrame:
+def positional_text(
+    lines: DataFrame, n_columns: int = 9, keep: tuple[str, ...] = (), sep: str = ","
+) -> DataFrame:
     """All-text positional read: ``col0 .. col{n-1}``; empty or missing fields are null.
 
     Empty lines (or only a carriage return) are dropped.  ``keep`` names
     columns of ``lines`` carried along, e.g. ``file_name`` and ``line_no``.
     """
-    rows = lines.where(~is_empty_line("line")).select(*keep, line_fields("line").alias("_f"))
+    rows = lines.where(~is_empty_line("line")).select(*keep, line_fields("line", sep).alias("_f"))
     fields = [F.nullif(F.get(F.col("_f"), i), F.lit("")).alias(f"col{i}") for i in range(n_columns)]
     return rows.select(*keep, *fields)
 
@@ -81,13 +85,13 @@ def apply_bar_schema(positional: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     return positional.select(*keep, *out)
 
 
-def parse_bar_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_bar_lines(lines: DataFrame, keep: tuple[str, ...] = (), sep: str = ",") -> DataFrame:
     """Typed bars from delivered lines, one per non-empty line, nothing deduplicated."""
-    return apply_bar_schema(positional_text(lines, len(BAR_COLUMNS), keep), keep)
+    return apply_bar_schema(positional_text(lines, len(BAR_COLUMNS), keep, sep), keep)
 
 
-def read_bar_files(spark, path: str) -> DataFrame:
-    """Typed bars from a folder of delivered comma-separated files.
+def read_bar_files(spark, path: str, sep: str = ",") -> DataFrame:
+    """Typed bars from a folder of delivered delimited files (comma by default).
 
     Lines are read as text and parsed like delivered lines, so both inputs
     give the same rows.  ``file_name`` holds each row's source file.
@@ -95,7 +99,7 @@ def read_bar_files(spark, path: str) -> DataFrame:
     text = spark.read.text(path).select(
         F.col("value").alias("line"), F.col("_metadata.file_name").alias("file_name")
     )
-    return parse_bar_lines(text, keep=("file_name",))
+    return parse_bar_lines(text, keep=("file_name",), sep=sep)
 
 
 def profile_lines(bar_lines: DataFrame) -> DataFrame:
