@@ -22,14 +22,21 @@ def build_session(
     shuffle_partitions: int = 8,
     app_name: str = "tickerflow",
     extra: dict[str, str] | None = None,
+    driver_memory: str = "8g",
 ) -> SparkSession:
-    """A session for local runs; on a cluster use the cluster's own builder."""
+    """A session for local runs; on a cluster use the cluster's own builder.
+
+    In local mode every task runs inside the driver JVM, so its heap is the
+    one memory setting that matters (Spark's default is 1 GiB).
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
