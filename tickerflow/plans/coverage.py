@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.operators.baskets import join_members, watchlist_members
+from tickerflow.operators.joins import join_small
 from tickerflow.operators.rollups import daily, per_ticker
 from tickerflow.operators.topk import top_k
 from tickerflow.sources.schema import BAR_COLUMNS
@@ -55,7 +56,8 @@ def first_day_bars(bars: DataFrame, ticker: str | None = None) -> DataFrame:
 
     The first day comes from a per-ticker aggregate joined back on
     (ticker, datetrans); only one day per ticker is kept, so a large ticker
-    never has to sit in one window partition.
+    never has to sit in one window partition.  The per-ticker table is
+    broadcast after a size check, so the bars are filtered without a shuffle.
     """
     rows = bars.where(F.col("ticker").isNotNull() if ticker is None else F.col("ticker") == ticker)
     first = (
@@ -65,7 +67,7 @@ def first_day_bars(bars: DataFrame, ticker: str | None = None) -> DataFrame:
     )
     cols = [c for c in BAR_COLUMNS if c != "transid"]
     return (
-        rows.join(first, ["ticker", "datetrans"], "inner")
+        join_small(rows, first, ["ticker", "datetrans"], "inner")
         .select(*cols)
         .orderBy(F.asc("ticker"), F.asc_nulls_last("timetrans"))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions.columns import decimal_or_null, is_bad_number
+from tickerflow.operators.joins import join_small
 from tickerflow.sources.schema import BAR_COLUMNS, NUMBER_COLUMNS
 
 # A trailing carriage return and a leading byte-order mark are not data.
@@ -23,12 +24,20 @@ _LEADING_BOM = "\\A\\x{FEFF}"
 
 
 def _pick_delivery(bar_lines: DataFrame, latest: bool) -> DataFrame:
-    """Lines of one delivery per file_name, chosen by (landed_at, delivery_id)."""
+    """Lines of one delivery per file_name, chosen by (landed_at, delivery_id).
+
+    The choice is one row per file name, so it is broadcast after a size
+    check; the lines are filtered where they are read, and even a file that
+    holds a large share of all lines is not shuffled into one task.
+    """
     pick = F.max_by if latest else F.min_by
-    chosen = bar_lines.groupBy("file_name").agg(
+    # Distinct deliveries first (a hash aggregation); the pick over a struct
+    # key then sorts only one row per delivery.
+    landings = bar_lines.select("file_name", "delivery_id", "landed_at").distinct()
+    chosen = landings.groupBy("file_name").agg(
         pick("delivery_id", F.struct("landed_at", "delivery_id")).alias("delivery_id")
     )
-    return bar_lines.join(chosen, ["file_name", "delivery_id"], "left_semi")
+    return join_small(bar_lines, chosen, ["file_name", "delivery_id"], "left_semi")
 
 
 def latest_deliveries(bar_lines: DataFrame) -> DataFrame:
