@@ -118,3 +118,19 @@ def test_compare_windows_counts(spark):
     rows = {r.window_days: r for r in signals.compare_ma_windows(ramp_bars(spark)).collect()}
     assert rows[10].entries == 30 and rows[10].exits == 0 and rows[10].transactions == 0
     assert rows[30].ma_volatility is not None
+
+
+def test_ticker_choice_and_limits(spark, market):
+    from tickerflow.operators.baskets import as_watchlist
+
+    assert {r.ticker for r in averages.intraday_ma(market, tickers=["AAA", "BBB"]).collect()} == {"AAA", "BBB"}
+    basket = rankings.top_range_tickers(market, 2)
+    assert {r.ticker for r in averages.daily_ma(market, 10, tickers=basket).collect()} == {"AAA", "BBB"}
+    first = averages.intraday_ma(market, limit=3).collect()
+    assert [(r.ticker, r.datetrans, r.timetrans) for r in first] == [
+        ("AAA", "20150630", "09:16:00"), ("AAA", "20150630", "09:17:00"), ("AAA", "20150701", "09:16:00")]
+    one_basket = as_watchlist(rankings.top_range_tickers(market, 3))
+    spans = coverage.basket_trading_span(market, one_basket).collect()
+    assert {r.ticker for r in spans} == {"AAA", "BBB", "CCC"} and {r.watchlist_id for r in spans} == {0}
+    listed = as_watchlist(["AAA", "ZZZ"], spark, watchlist_id=7)
+    assert {r.ticker for r in returns.watchlist_returns(market, listed).collect()} == {"AAA", "ZZZ"}

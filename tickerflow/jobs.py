@@ -282,7 +282,10 @@ def apply_bar_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discovers the delivered files' columns and publishes them as ``market.bar_files_raw``."""
+    """Lands each file's latest delivery as a file, then discovers and publishes its columns.
+
+    The table is ``market.bar_files_raw`` over the landed folder.
+    """
     lines = bar_files.latest_deliveries(load_bar_lines(spark, data_dir))
     base = new_work_dir(spark, "landing")
     # The landed files themselves: each file name's lines in order, one folder per name.
@@ -293,17 +296,8 @@ def infer_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
         .write.partitionBy("file_name")
         .text(f"{base}/files")
     )
-    columns = bar_files.infer_columns(lines)
-    ddl = ", ".join(f"`{name}` {kind}" for _, name, kind in columns)
-    catalog.register_table(
-        spark,
-        f"{base}/files",
-        "market",
-        "bar_files_raw",
-        fmt="csv",
-        columns_ddl=ddl,
-        options={"recursiveFileLookup": "true", "mode": "PERMISSIVE"},
-        database_location=f"{base}/market.db",
+    columns = catalog.publish_inferred_table(
+        spark, f"{base}/files", "market", "bar_files_raw", database_location=f"{base}/market.db"
     )
     return spark.createDataFrame(columns, "position int, column_name string, data_type string")
 

@@ -18,3 +18,33 @@ def join_members(members: DataFrame, per_ticker: DataFrame) -> DataFrame:
     whichever side turns out small and splits a ticker that many lists share.
     """
     return members.join(per_ticker, "ticker", "inner")
+
+
+def as_watchlist(tickers, spark=None, watchlist_id: int = 0) -> DataFrame:
+    """One basket as a watchlist: a list of symbols or a DataFrame with ``ticker``.
+
+    Lets every per-watchlist analysis run on a single basket, such as the
+    widest-range tickers.
+    """
+    if isinstance(tickers, DataFrame):
+        return tickers.select(F.lit(watchlist_id).cast("bigint").alias("watchlist_id"), "ticker")
+    if spark is None:
+        raise ValueError("a SparkSession is needed to turn a list into a basket")
+    return spark.createDataFrame([(watchlist_id, t) for t in tickers], "watchlist_id bigint, ticker string")
+
+
+def select_tickers(bars: DataFrame, tickers=None) -> DataFrame:
+    """Bars of the chosen tickers: None (all), one symbol, a list, or a DataFrame of ``ticker``.
+
+    A symbol or list becomes a filter that reaches the scan; a DataFrame is
+    joined after a size check (see ``join_small``).
+    """
+    from tickerflow.operators.joins import join_small
+
+    if tickers is None:
+        return bars
+    if isinstance(tickers, str):
+        return bars.where(F.col("ticker") == tickers)
+    if isinstance(tickers, DataFrame):
+        return join_small(bars, tickers.select("ticker").distinct(), ["ticker"], "left_semi")
+    return bars.where(F.col("ticker").isin(list(tickers)))

@@ -7,19 +7,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerflow.operators.baskets import select_tickers
 from tickerflow.operators.intraday import DEFAULT_HOT_GROUP_ROWS, intraday_frames
 
 
+def limited(df: DataFrame, limit: int | None, *order) -> DataFrame:
+    """The first ``limit`` rows in chronological order, ticker first; all rows if None."""
+    if limit is None:
+        return df
+    keys = [F.asc_nulls_last(c) for c in order]
+    return df.orderBy(*keys).limit(limit)
+
+
 def intraday_ma(
     bars: DataFrame,
     window: int = 10,
-    ticker: str | None = None,
+    tickers=None,
+    limit: int | None = None,
     hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
 ) -> DataFrame:
-    """Every bar with the mean close and volume of its last ``window`` bars that day."""
-    rows = bars if ticker is None else bars.where(F.col("ticker") == ticker)
-    framed = intraday_frames(rows, window=window, hot_group_rows=hot_group_rows)
-    return framed.select(
+    """Every bar with the mean close and volume of its last ``window`` bars that day.
+
+    ``tickers`` picks a symbol, a list or a DataFrame of tickers; ``limit``
+    keeps the earliest rows by ticker, date, time and transid.
+    """
+    framed = intraday_frames(select_tickers(bars, tickers), window=window, hot_group_rows=hot_group_rows)
+    out = framed.select(
         "transid",
         "ticker",
         "datetrans",
@@ -29,6 +42,7 @@ def intraday_ma(
         F.col("ma_price").alias(f"ma_{window}min_price"),
         F.col("ma_volume").alias(f"ma_{window}min_volume"),
     )
+    return limited(out, limit, "ticker", "datetrans", "timetrans", "transid")
 
 
 def daily_means(bars: DataFrame) -> DataFrame:
@@ -53,14 +67,14 @@ def with_daily_averages(days: DataFrame, windows: Sequence[int]) -> DataFrame:
     return out
 
 
-def daily_ma(bars: DataFrame, window: int = 10, ticker: str | None = None) -> DataFrame:
+def daily_ma(bars: DataFrame, window: int = 10, tickers=None, limit: int | None = None) -> DataFrame:
     """Daily mean close and volume with the ``window``-day average of the close."""
-    rows = bars if ticker is None else bars.where(F.col("ticker") == ticker)
-    days = with_daily_averages(daily_means(rows), [window])
-    return days.select(
+    days = with_daily_averages(daily_means(select_tickers(bars, tickers)), [window])
+    out = days.select(
         "ticker",
         "datetrans",
         "daily_avg_close",
         "daily_avg_volume",
         F.col(f"ma_{window}").alias(f"ma_{window}day_close"),
-    ).orderBy("ticker", "datetrans")
+    )
+    return limited(out, limit, "ticker", "datetrans") if limit is not None else out.orderBy("ticker", "datetrans")

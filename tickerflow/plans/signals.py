@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.columns import DEFAULT_TOLERANCE, signal_state
 from tickerflow.operators.intraday import DEFAULT_HOT_GROUP_ROWS, intraday_frames
-from tickerflow.plans.averages import daily_means, with_daily_averages
+from tickerflow.operators.baskets import select_tickers
+from tickerflow.plans.averages import daily_means, limited, with_daily_averages
 
 BAR_KEYS = ("transid", "ticker", "datetrans", "timetrans", "closeprice")
 
@@ -18,54 +19,70 @@ def intraday_signal_states(
     bars: DataFrame,
     window: int = 10,
     tolerance: float = DEFAULT_TOLERANCE,
+    tickers=None,
+    limit: int | None = None,
     hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Every bar labelled 'entry', 'exit' or null against its moving average."""
-    framed = intraday_frames(bars, window=window, tolerance=tolerance, hot_group_rows=hot_group_rows)
-    return framed.select(*BAR_KEYS, F.col("ma_price").alias("ma"), "signal")
+    framed = intraday_frames(
+        select_tickers(bars, tickers), window=window, tolerance=tolerance, hot_group_rows=hot_group_rows
+    )
+    return limited(framed.select(*BAR_KEYS, F.col("ma_price").alias("ma"), "signal"), limit, "ticker", "datetrans", "timetrans", "transid")
 
 
 def entry_signals(
     bars: DataFrame,
     window: int = 10,
     tolerance: float = DEFAULT_TOLERANCE,
+    tickers=None,
+    limit: int | None = None,
     hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Bars closing above their average, with the gap; filtered after the window."""
-    framed = intraday_frames(bars, window=window, tolerance=tolerance, hot_group_rows=hot_group_rows)
-    return framed.where(F.col("signal") == "entry").select(
+    framed = intraday_frames(
+        select_tickers(bars, tickers), window=window, tolerance=tolerance, hot_group_rows=hot_group_rows
+    )
+    out = framed.where(F.col("signal") == "entry").select(
         *BAR_KEYS,
         F.col("ma_price").alias(f"ma_{window}min"),
         (F.col("closeprice") - F.col("ma_price")).alias("price_above_ma"),
     )
+    return limited(out, limit, "ticker", "datetrans", "timetrans", "transid")
 
 
 def exit_signals(
     bars: DataFrame,
     window: int = 10,
     tolerance: float = DEFAULT_TOLERANCE,
+    tickers=None,
+    limit: int | None = None,
     hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Bars closing below their average, with the gap."""
-    framed = intraday_frames(bars, window=window, tolerance=tolerance, hot_group_rows=hot_group_rows)
-    return framed.where(F.col("signal") == "exit").select(
+    framed = intraday_frames(
+        select_tickers(bars, tickers), window=window, tolerance=tolerance, hot_group_rows=hot_group_rows
+    )
+    out = framed.where(F.col("signal") == "exit").select(
         *BAR_KEYS,
         F.col("ma_price").alias(f"ma_{window}min"),
         (F.col("ma_price") - F.col("closeprice")).alias("ma_above_price"),
     )
+    return limited(out, limit, "ticker", "datetrans", "timetrans", "transid")
 
 
 def intraday_crossovers(
     bars: DataFrame,
     window: int = 10,
     tolerance: float = DEFAULT_TOLERANCE,
+    tickers=None,
+    limit: int | None = None,
     hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Bars whose signal flips against the day's latest earlier non-neutral signal."""
     framed = intraday_frames(
-        bars, window=window, tolerance=tolerance, crossovers=True, hot_group_rows=hot_group_rows
+        select_tickers(bars, tickers), window=window, tolerance=tolerance, crossovers=True, hot_group_rows=hot_group_rows
     )
-    return framed.select(*BAR_KEYS, F.col("ma_price").alias("ma"), "signal")
+    return limited(framed.select(*BAR_KEYS, F.col("ma_price").alias("ma"), "signal"), limit, "ticker", "datetrans", "timetrans", "transid")
 
 
 def _flagged(days: DataFrame, price: str, ma: str, tolerance: float) -> DataFrame:
@@ -78,11 +95,9 @@ def _flagged(days: DataFrame, price: str, ma: str, tolerance: float) -> DataFram
     )
 
 
-def daily_signals(
-    bars: DataFrame, window: int = 10, tolerance: float = DEFAULT_TOLERANCE, ticker: str | None = None
-) -> DataFrame:
+def daily_signals(bars: DataFrame, window: int = 10, tolerance: float = DEFAULT_TOLERANCE, tickers=None) -> DataFrame:
     """Per ticker-day: the daily mean close, its average, the signal and flips."""
-    rows = bars if ticker is None else bars.where(F.col("ticker") == ticker)
+    rows = select_tickers(bars, tickers)
     days = with_daily_averages(daily_means(rows), [window]).withColumnRenamed(f"ma_{window}", "ma")
     return _flagged(days, "daily_avg_close", "ma", tolerance).select(
         "ticker", "datetrans", "daily_avg_close", "ma", "signal", "is_crossover"
@@ -90,7 +105,7 @@ def daily_signals(
 
 
 def compare_ma_windows(
-    bars: DataFrame, windows: Sequence[int] = (10, 30), tolerance: float = DEFAULT_TOLERANCE
+    bars: DataFrame, windows: Sequence[int] = (10, 30), tolerance: float = DEFAULT_TOLERANCE, tickers=None
 ) -> DataFrame:
     """Per ticker and window: entries, exits, transactions and how much the average moves.
 
@@ -98,7 +113,7 @@ def compare_ma_windows(
     sorted ticker partition, and the per-window rows are stacked before one
     final aggregation.
     """
-    days = with_daily_averages(daily_means(bars), windows)
+    days = with_daily_averages(daily_means(select_tickers(bars, tickers)), windows)
     stacked = days.select(
         "ticker",
         "datetrans",

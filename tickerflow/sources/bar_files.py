@@ -140,7 +140,9 @@ def profile_lines(bar_lines: DataFrame) -> DataFrame:
 INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
 
 
-def infer_columns(lines: DataFrame, sample_fraction: float | None = None) -> list[tuple[int, str, str]]:
+def infer_columns(
+    lines: DataFrame, sample_fraction: float | None = None, sep: str = ","
+) -> list[tuple[int, str, str]]:
     """Discovers the column count and a type per position, as a crawler does.
 
     The count is the field count most lines have (ties: the larger).  A
@@ -149,7 +151,7 @@ def infer_columns(lines: DataFrame, sample_fraction: float | None = None) -> lis
     ``(position, column_name, data_type)`` triples; both steps are
     distributed aggregations that bring back a handful of numbers.
     """
-    rows = lines.where(~is_empty_line("line")).select(line_fields("line").alias("_f"))
+    rows = lines.where(~is_empty_line("line")).select(line_fields("line", sep).alias("_f"))
     if sample_fraction is not None:
         rows = rows.sample(fraction=sample_fraction, seed=17)
     mode = (

@@ -55,3 +55,35 @@ def list_tables(spark: SparkSession, database: str) -> tuple[list[str], list[str
     databases = [r[0] for r in spark.sql("SHOW DATABASES").collect()]
     tables = [r["tableName"] for r in spark.sql(f"SHOW TABLES IN `{database}`").collect()]
     return databases, tables
+
+
+def publish_inferred_table(
+    spark: SparkSession,
+    folder: str,
+    database: str,
+    table: str,
+    sep: str = ",",
+    database_location: str | None = None,
+) -> list[tuple[int, str, str]]:
+    """Discovers the columns of a folder of delimited files and publishes them as a table.
+
+    Columns are named by position (``col0``, ``col1``, ...) with a type per
+    position, as a catalog crawler would; a person then sets the real names
+    (see ``apply_bar_schema``).  Returns ``(position, column_name, data_type)``.
+    """
+    from tickerflow.sources.bar_files import infer_columns
+
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).withColumnRenamed("value", "line")
+    columns = infer_columns(lines, sep=sep)
+    ddl = ", ".join(f"`{name}` {kind}" for _, name, kind in columns)
+    register_table(
+        spark,
+        folder,
+        database,
+        table,
+        fmt="csv",
+        columns_ddl=ddl,
+        options={"recursiveFileLookup": "true", "mode": "PERMISSIVE", "sep": sep},
+        database_location=database_location,
+    )
+    return columns
