@@ -15,7 +15,7 @@ def watchlist_unknown_tickers(watchlists: DataFrame, bars: DataFrame) -> DataFra
     ticker grain.
     """
     bar_tickers = bars.where(F.col("ticker").isNotNull()).select("ticker").distinct()
-    listed = watchlists.groupBy("watchlist_id", "ticker").agg(F.first("watchlist_name").alias("watchlist_name"))
+    listed = watchlists.groupBy("watchlist_id", "ticker").agg(F.min("watchlist_name").alias("watchlist_name"))
     unknown = listed.join(bar_tickers, "ticker", "left_anti")
     normalized = bar_tickers.select(F.upper(strip_ws("ticker")).alias("_norm")).distinct()
     return (

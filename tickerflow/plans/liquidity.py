@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.columns import DEFAULT_TOLERANCE
 from tickerflow.operators.intraday import DEFAULT_HOT_GROUP_ROWS, intraday_frames
+from tickerflow.operators.joins import join_small
 from tickerflow.sources.schema import BAR_COLUMNS
 
 
@@ -74,8 +75,9 @@ def slippage_by_ticker(fills: DataFrame) -> DataFrame:
 def fill_liquidity(fills: DataFrame, bars: DataFrame) -> DataFrame:
     """Per fill: order value, value traded in its ticker's bars of that minute, and cover.
 
-    The bars are summed per ticker-minute and meet the fills in one
-    equi-join on (ticker, datetrans, minute).
+    Bars are first cut to the minutes that fills name (the key table is
+    broadcast after a size check, else joined by shuffle), then summed per
+    ticker-minute and joined to the fills on (ticker, datetrans, minute).
     """
     minute = F.concat(F.substring("timetrans", 1, 5), F.lit(":00"))
     orders = distinct_fills(fills).select(
@@ -86,7 +88,9 @@ def fill_liquidity(fills: DataFrame, bars: DataFrame) -> DataFrame:
         minute.alias("minute"),
         (F.col("quantity") * F.col("target_price")).alias("order_value"),
     )
-    traded = bars.groupBy("ticker", "datetrans", F.col("timetrans").alias("minute")).agg(
+    keys = orders.select("ticker", "datetrans", F.col("minute").alias("timetrans")).distinct()
+    wanted = join_small(bars, keys, ["ticker", "datetrans", "timetrans"], "left_semi")
+    traded = wanted.groupBy("ticker", "datetrans", F.col("timetrans").alias("minute")).agg(
         F.sum(F.col("closeprice") * F.col("volume")).alias("bar_liquidity")
     )
     joined = orders.join(traded, ["ticker", "datetrans", "minute"], "left")
