@@ -1,4 +1,4 @@
-"""Every analysis with reference SQL returns what the SQL states, on two data sets.
+"""Every analysis with result SQL returns what the SQL states, on two data sets.
 
 The SQL is an independent statement of each result (endpoints in join form,
 windows written out), run by DuckDB over the same Parquet tables.
@@ -10,15 +10,15 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
 from tickerflow import jobs
-from tickerflow.plans.sql import reference_sql
+from tickerflow.plans.sql import result_sql
 
-SQL = reference_sql()
+SQL = result_sql()
 FOLDERS = ("sf0.01", "odd")
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_result_sql(spark, name, folder):
     path = data_dir(folder)
     got = getattr(jobs, name)(spark, path)
     con = duck(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """``{analysis name: SQL text}`` for every ``.sql`` file in this package."""
     out = {}
     for entry in resources.files(__name__).iterdir():
