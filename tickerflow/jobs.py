@@ -333,12 +333,16 @@ def sync_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brings the rollup up to date, then restarts on the same checkpoint, which adds nothing."""
     base = new_work_dir(spark, "stream_rollup")
+    rollup.stream_daily_rollup(spark, data_dir, base, glob="bar_lines.parquet")
     return rollup.stream_daily_rollup(spark, data_dir, base, glob="bar_lines.parquet")
 
 
 def stream_intraday_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brings the signals up to date, then restarts on the same checkpoint, which adds nothing."""
     base = new_work_dir(spark, "stream_signals")
+    stream_signals.stream_intraday_signals(spark, data_dir, base, glob="bar_lines.parquet")
     return stream_signals.stream_intraday_signals(spark, data_dir, base, glob="bar_lines.parquet")
 
 
