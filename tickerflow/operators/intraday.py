@@ -71,6 +71,7 @@ def split_hot_groups(
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > hot_group_rows)
         .select(*_renamed(bars, GROUP, "_h_"))
+        .cache()
     )
     n_hot = hot.count()
     if n_hot == 0:
