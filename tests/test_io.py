@@ -114,3 +114,13 @@ def test_reading_a_folder_of_files_matches_parsed_lines(spark):
     want = sorted(map(tuple, bar_files.parse_bar_lines(lines).collect()), key=str)
     assert sorted(map(tuple, got.drop("file_name").collect()), key=str) == want
     assert sorted(map(tuple, tabbed.drop("file_name").collect()), key=str) == want
+
+
+def test_a_folder_written_elsewhere_is_never_replaced(spark):
+    path = fresh("theirs")
+    os.makedirs(path)
+    with open(os.path.join(path, "keep.txt"), "w") as out:
+        out.write("not ours")
+    with pytest.raises(Exception):
+        sinks.overwrite_delimited(spark.createDataFrame([("A", 1.0)], SCHEMA), path)
+    assert open(os.path.join(path, "keep.txt")).read() == "not ours"

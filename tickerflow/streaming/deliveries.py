@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tickerflow.sources.bar_files import first_deliveries, parse_bar_lines
+from tickerflow.sources.paths import write_once
 from tickerflow.sources.schema import BAR_COLUMNS, BAR_LINES_SCHEMA, BAR_SCHEMA, ddl
 
 
@@ -54,7 +55,7 @@ def new_first_deliveries(spark: SparkSession, batch: DataFrame, state_dir: str,
     loaded = _read_batches(spark, f"{state_dir}/registry", before=batch_id)
     if loaded is not None:
         chosen = chosen.join(loaded.select("file_name"), "file_name", "left_anti")
-    chosen.write.mode("overwrite").parquet(f"{state_dir}/registry/batch_id={batch_id}")
+    write_once(spark, chosen.write, f"{state_dir}/registry/batch_id={batch_id}")
     names = spark.read.parquet(f"{state_dir}/registry/batch_id={batch_id}")
     return batch.join(names, ["file_name", "delivery_id"], "left_semi")
 
@@ -105,7 +106,7 @@ def sync_bar_files(
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         bars = parse_bar_lines(lines, keep=("file_name", "line_no"))
-        bars.write.mode("overwrite").parquet(f"{dest}/batch_id={batch_id}")
+        write_once(spark, bars.write, f"{dest}/batch_id={batch_id}")
 
     run_deliveries(spark, source, state_dir, handle, glob, max_files_per_trigger)
     return read_synced(spark, dest)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.sources.bar_files import parse_bar_lines
+from tickerflow.sources.paths import write_once
 from tickerflow.streaming.deliveries import _read_batches, run_deliveries
 
 ROLLUP_DDL = (
@@ -66,7 +67,7 @@ def stream_daily_rollup(
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         part = _partials(parse_bar_lines(lines))
-        part.write.mode("overwrite").parquet(f"{state_dir}/partials/batch_id={batch_id}")
+        write_once(spark, part.write, f"{state_dir}/partials/batch_id={batch_id}")
 
     run_deliveries(spark, source, state_dir, handle, glob, max_files_per_trigger)
     partials = _read_batches(spark, f"{state_dir}/partials")

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from tickerflow.functions.columns import DEFAULT_TOLERANCE
 from tickerflow.operators.intraday import DEFAULT_HOT_GROUP_ROWS, intraday_frames
 from tickerflow.sources.bar_files import parse_bar_lines
+from tickerflow.sources.paths import write_once
 from tickerflow.streaming.deliveries import _read_batches, run_deliveries
 
 SIGNAL_DDL = (
     "transid string, ticker string, datetrans string, timetrans string, closeprice double, ma double, signal string"
 )
 
+
 def _touching(df: DataFrame, keys: DataFrame) -> DataFrame:
     cond = (F.col("ticker") == F.col("_t")) & F.col("datetrans").eqNullSafe(F.col("_d"))
     return df.join(keys, cond, "left_semi")
@@ -40,7 +42,7 @@ def stream_intraday_signals(
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         bars_dir = f"{state_dir}/bars/batch_id={batch_id}"
-        parse_bar_lines(lines).where(F.col("ticker").isNotNull()).write.mode("overwrite").parquet(bars_dir)
+        write_once(spark, parse_bar_lines(lines).where(F.col("ticker").isNotNull()).write, bars_dir)
         touched = (
             spark.read.parquet(bars_dir)
             .select(F.col("ticker").alias("_t"), F.col("datetrans").alias("_d"))
@@ -50,9 +52,10 @@ def stream_intraday_signals(
         framed = intraday_frames(
             _touching(loaded, touched), window=window, tolerance=tolerance, hot_group_rows=hot_group_rows
         )
-        framed.select(
+        current = framed.select(
             "transid", "ticker", "datetrans", "timetrans", "closeprice", F.col("ma_price").alias("ma"), "signal"
-        ).write.mode("overwrite").parquet(f"{state_dir}/signals/batch_id={batch_id}")
+        )
+        write_once(spark, current.write, f"{state_dir}/signals/batch_id={batch_id}")
 
     run_deliveries(spark, source, state_dir, handle, glob, max_files_per_trigger)
     signals = _read_batches(spark, f"{state_dir}/signals")
