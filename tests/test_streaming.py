@@ -90,3 +90,24 @@ def test_streamed_rollup_and_signals_match_batch_results(spark):
     assert_same_rows(got_rollup.collect(), want_rollup.collect())
     want_signals = intraday_signal_states(bars).select(*got_signals.columns)
     assert_same_rows(got_signals.collect(), want_signals.collect())
+
+
+def test_folder_sync_adds_only_new_files(spark):
+    base = tempfile.mkdtemp(prefix="tickerflow-folder-")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    dest, checkpoint = os.path.join(base, "bars"), os.path.join(base, "checkpoint")
+
+    def land(name, rows):
+        with open(os.path.join(landing, name), "w") as out:
+            out.write("\n".join(rows) + "\n")
+
+    # Made-up files: the second run adds one file; an edit of a loaded file is not reloaded.
+    land("d1.csv", [_bar(i, 10 + i, 16 + i) for i in range(3)])
+    assert deliveries.sync_bar_folder(spark, landing, dest, checkpoint).count() == 3
+    land("d2.csv", [_bar(i, 20 + i, 30 + i, "BBB") for i in range(2)])
+    assert deliveries.sync_bar_folder(spark, landing, dest, checkpoint).count() == 5
+    land("d1.csv", [_bar(i, 99, 16 + i) for i in range(4)])
+    got = deliveries.sync_bar_folder(spark, landing, dest, checkpoint)
+    assert got.count() == 5 and got.where("closeprice = 99").count() == 0
+    assert sorted(r.file_name for r in got.select("file_name").distinct().collect()) == ["d1.csv", "d2.csv"]

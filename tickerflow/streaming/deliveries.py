@@ -118,3 +118,36 @@ def read_synced(spark: SparkSession, dest: str) -> DataFrame:
     if loaded is None:
         return spark.createDataFrame([], "file_name string, line_no bigint, " + ddl(BAR_SCHEMA))
     return loaded.select(*SYNC_COLUMNS)
+
+
+def sync_bar_folder(
+    spark: SparkSession,
+    source: str,
+    dest: str,
+    checkpoint: str,
+    sep: str = ",",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Loads every delimited bar file landed in ``source`` that is not loaded yet.
+
+    The file source remembers loaded file paths in ``checkpoint``, so a rerun
+    adds only new files and an edited file is not loaded again; the Parquet
+    sink's own log makes each file's rows appear exactly once.  Rows keep
+    their ``file_name``.  Returns ``dest``.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    lines = reader.load(source).select(
+        F.col("value").alias("line"), F.col("_metadata.file_name").alias("file_name")
+    )
+    query = (
+        parse_bar_lines(lines, keep=("file_name",), sep=sep)
+        .writeStream.format("parquet")
+        .option("path", dest)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(dest)
