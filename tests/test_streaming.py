@@ -85,6 +85,9 @@ def test_streamed_rollup_and_signals_match_batch_results(spark):
         _land(landing, landing_rows, n)
         got_rollup = rollup.stream_daily_rollup(spark, landing, os.path.join(base, "rollup"))
         got_signals = stream_intraday_signals(spark, landing, os.path.join(base, "signals"))
+        if n in (1, 2):
+            rollup.compact_rollup(spark, os.path.join(base, "rollup"))
+    got_rollup = rollup.stream_daily_rollup(spark, landing, os.path.join(base, "rollup"))
     bars = _expected_bars(spark)
     want_rollup = daily(bars).select(*got_rollup.columns)
     assert_same_rows(got_rollup.collect(), want_rollup.collect())

@@ -333,9 +333,10 @@ def sync_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brings the rollup up to date, then restarts on the same checkpoint, which adds nothing."""
+    """Brings the rollup up to date, compacts it, then restarts on the same checkpoint."""
     base = new_work_dir(spark, "stream_rollup")
     rollup.stream_daily_rollup(spark, data_dir, base, glob="bar_lines.parquet")
+    rollup.compact_rollup(spark, base)
     return rollup.stream_daily_rollup(spark, data_dir, base, glob="bar_lines.parquet")
 
 

@@ -2,8 +2,12 @@
 
 Each micro-batch adds one mergeable partial per ticker-day it touches
 (max high, min low, sums and counts); the current rollup merges the
-partials.  Partials are tiny next to the bars, a batch rewrite replaces
-only its own partial, and a restart resumes from the checkpoint.
+partials.  Partials are tiny next to the bars, a replayed batch keeps its
+committed partial, and a restart resumes from the checkpoint.
+
+``compact_rollup`` folds all partials so far into a snapshot
+(``snapshots/upto=<batch>``); reading the rollup then takes the latest
+snapshot plus only the partials of later batches.
 """
 
 from __future__ import annotations
@@ -33,29 +37,93 @@ def _partials(bars: DataFrame) -> DataFrame:
     )
 
 
+PARTIAL_COLUMNS = (
+    "ticker",
+    "datetrans",
+    "max_high",
+    "min_low",
+    "sum_close",
+    "n_close",
+    "sum_volume",
+    "n_volume",
+    "bars",
+)
+
+
+def combine_partials(partials: DataFrame) -> DataFrame:
+    """Partials folded to one per ticker-day, still in mergeable form."""
+    return partials.groupBy("ticker", "datetrans").agg(
+        F.max("max_high").alias("max_high"),
+        F.min("min_low").alias("min_low"),
+        F.sum("sum_close").alias("sum_close"),
+        F.sum("n_close").cast("bigint").alias("n_close"),
+        F.sum("sum_volume").alias("sum_volume"),
+        F.sum("n_volume").cast("bigint").alias("n_volume"),
+        F.sum("bars").cast("bigint").alias("bars"),
+    )
+
+
 def merge_partials(partials: DataFrame) -> DataFrame:
     """The rollup from any set of partials: exact maxima, minima, sums and counts."""
-    merged = partials.groupBy("ticker", "datetrans").agg(
-        F.max("max_high").alias("day_high"),
-        F.min("min_low").alias("day_low"),
-        F.sum("sum_close").alias("_sc"),
-        F.sum("n_close").alias("_nc"),
-        F.sum("sum_volume").alias("_sv"),
-        F.sum("n_volume").alias("_nv"),
-        F.sum("bars").alias("bar_count"),
-    )
+    merged = combine_partials(partials)
     return merged.select(
         "ticker",
         "datetrans",
-        "day_high",
-        "day_low",
-        (F.col("day_high") - F.col("day_low")).alias("daily_range"),
-        F.try_divide("_sc", "_nc").alias("avg_close"),
-        F.try_divide("_sv", "_nv").alias("avg_volume"),
-        F.col("bar_count").cast("bigint").alias("bar_count"),
+        F.col("max_high").alias("day_high"),
+        F.col("min_low").alias("day_low"),
+        (F.col("max_high") - F.col("min_low")).alias("daily_range"),
+        F.try_divide("sum_close", "n_close").alias("avg_close"),
+        F.try_divide("sum_volume", "n_volume").alias("avg_volume"),
+        F.col("bars").alias("bar_count"),
     )
 
 
+def _batch_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers of the ``<prefix>=<n>`` folders under ``path`` (empty if none)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return out
+
+
+def current_partials(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The latest snapshot plus every partial of a later batch."""
+    snapshots = _batch_numbers(spark, f"{state_dir}/snapshots", "upto")
+    upto = max(snapshots) if snapshots else -1
+    parts = []
+    if snapshots:
+        parts.append(spark.read.parquet(f"{state_dir}/snapshots/upto={upto}").select(*PARTIAL_COLUMNS))
+    newer = _read_batches(spark, f"{state_dir}/partials")
+    if newer is not None:
+        parts.append(newer.where(F.col("batch_id") > upto).select(*PARTIAL_COLUMNS))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def compact_rollup(spark: SparkSession, state_dir: str) -> int | None:
+    """Folds all partials so far into a new snapshot; returns its last batch id."""
+    batches = _batch_numbers(spark, f"{state_dir}/partials", "batch_id")
+    snapshots = _batch_numbers(spark, f"{state_dir}/snapshots", "upto")
+    if not batches or (snapshots and max(snapshots) >= max(batches)):
+        return max(snapshots) if snapshots else None
+    upto = max(batches)
+    partials = current_partials(spark, state_dir)
+    folded = combine_partials(partials)
+    write_once(spark, folded.write, f"{state_dir}/snapshots/upto={upto}")
+    return upto
+
+
 def stream_daily_rollup(
     spark: SparkSession,
     source: str,
@@ -70,7 +138,7 @@ def stream_daily_rollup(
         write_once(spark, part.write, f"{state_dir}/partials/batch_id={batch_id}")
 
     run_deliveries(spark, source, state_dir, handle, glob, max_files_per_trigger)
-    partials = _read_batches(spark, f"{state_dir}/partials")
+    partials = current_partials(spark, state_dir)
     if partials is None:
         return spark.createDataFrame([], ROLLUP_DDL)
     return merge_partials(partials)
