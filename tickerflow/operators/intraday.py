@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.columns import DEFAULT_TOLERANCE, signal_state
+from tickerflow.operators.joins import reliable_copy
 
 GROUP = ("ticker", "datetrans")
 FRAME_COLUMNS = ("transid", "ticker", "datetrans", "timetrans", "closeprice", "volume")
@@ -66,12 +67,11 @@ def split_hot_groups(
     """
     if hot_group_rows is None:
         return bars, None
-    hot = (
+    hot = reliable_copy(
         bars.groupBy(*GROUP)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > hot_group_rows)
         .select(*_renamed(bars, GROUP, "_h_"))
-        .cache()
     )
     n_hot = hot.count()
     if n_hot == 0:

@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+def reliable_copy(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder."""
+    from tickerflow.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 # Up to this many rows a key table is broadcast; beyond it the join shuffles.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -18,13 +26,14 @@ def join_small(
 ) -> DataFrame:
     """Joins ``big`` with ``small``, broadcasting ``small`` only after counting it.
 
-    ``small`` is cached and counted first (one job over its own plan).  At or
+    ``small`` is written once as a checkpoint in the shared checkpoint folder
+    and counted there, which also cuts its lineage.  At or
     under ``max_broadcast_rows`` it is broadcast, so ``big`` is filtered in
     place without a shuffle and a large key (one huge file or ticker) is never
     gathered into one task; beyond the limit the join shuffles, with adaptive
     execution splitting skewed partitions.
     """
-    small = small.cache()
+    small = reliable_copy(small)
     rows = small.count()
     side = F.broadcast(small) if rows <= max_broadcast_rows else small
     return big.join(side, on, how)

@@ -36,7 +36,15 @@ def build_session(
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     if master.startswith("local"):
-        builder = builder.config("spark.driver.memory", driver_memory)
+        # Tasks run inside the driver here, so keep its bookkeeping of
+        # finished jobs, stages and tasks small for long-lived sessions.
+        builder = (
+            builder.config("spark.driver.memory", driver_memory)
+            .config("spark.ui.retainedJobs", "100")
+            .config("spark.ui.retainedStages", "100")
+            .config("spark.ui.retainedTasks", "10000")
+            .config("spark.sql.ui.retainedExecutions", "50")
+        )
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
