@@ -114,3 +114,15 @@ def test_folder_sync_adds_only_new_files(spark):
     got = deliveries.sync_bar_folder(spark, landing, dest, checkpoint)
     assert got.count() == 5 and got.where("closeprice = 99").count() == 0
     assert sorted(r.file_name for r in got.select("file_name").distinct().collect()) == ["d1.csv", "d2.csv"]
+
+
+def test_compaction_is_idempotent(spark):
+    base = tempfile.mkdtemp(prefix="tickerflow-compact-")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    _land(landing, LANDINGS[0] + LANDINGS[1], 0)
+    state = os.path.join(base, "rollup")
+    before = rollup.stream_daily_rollup(spark, landing, state).collect()
+    first = rollup.compact_rollup(spark, state)
+    assert rollup.compact_rollup(spark, state) == first
+    assert_same_rows(rollup.stream_daily_rollup(spark, landing, state).collect(), before)
