@@ -47,3 +47,11 @@ def test_scans_read_only_needed_columns_and_push_filters(spark):
     text = plan_text(ranges.daily_range(load_bars(spark, data_dir("sf0.001")), ticker="ORVAFUT"))
     assert "PushedFilters: [IsNotNull(ticker), EqualTo(ticker,ORVAFUT)]" in text
     assert "ReadSchema: struct<ticker:string,datetrans:string,highprice:double,lowprice:double>" in text
+
+
+def test_basket_rankings_cut_each_ticker_before_the_shuffle(spark):
+    from tickerflow.sources.tables import load_watchlists
+
+    path = data_dir("sf0.001")
+    text = plan_text(ranges.basket_top_ranges(load_bars(spark, path), load_watchlists(spark, path)))
+    assert text.count("WindowGroupLimit") >= 4
