@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.columns import DEFAULT_TOLERANCE, signal_state
-from tickerflow.operators.intraday import DEFAULT_HOT_GROUP_ROWS, intraday_frames
 from tickerflow.operators.baskets import select_tickers
+from tickerflow.operators.intraday import DEFAULT_HOT_GROUP_ROWS, intraday_frames
 from tickerflow.plans.averages import daily_means, limited, with_daily_averages
 
 BAR_KEYS = ("transid", "ticker", "datetrans", "timetrans", "closeprice")
+# Chronological order of bars, ticker first, for optional limits.
+CHRONOLOGICAL = ("ticker", "datetrans", "timetrans", "transid")
 
 
 def intraday_signal_states(
@@ -27,7 +29,8 @@ def intraday_signal_states(
     framed = intraday_frames(
         select_tickers(bars, tickers), window=window, tolerance=tolerance, hot_group_rows=hot_group_rows
     )
-    return limited(framed.select(*BAR_KEYS, F.col("ma_price").alias("ma"), "signal"), limit, "ticker", "datetrans", "timetrans", "transid")
+    states = framed.select(*BAR_KEYS, F.col("ma_price").alias("ma"), "signal")
+    return limited(states, limit, *CHRONOLOGICAL)
 
 
 def entry_signals(
@@ -47,7 +50,7 @@ def entry_signals(
         F.col("ma_price").alias(f"ma_{window}min"),
         (F.col("closeprice") - F.col("ma_price")).alias("price_above_ma"),
     )
-    return limited(out, limit, "ticker", "datetrans", "timetrans", "transid")
+    return limited(out, limit, *CHRONOLOGICAL)
 
 
 def exit_signals(
@@ -67,7 +70,7 @@ def exit_signals(
         F.col("ma_price").alias(f"ma_{window}min"),
         (F.col("ma_price") - F.col("closeprice")).alias("ma_above_price"),
     )
-    return limited(out, limit, "ticker", "datetrans", "timetrans", "transid")
+    return limited(out, limit, *CHRONOLOGICAL)
 
 
 def intraday_crossovers(
@@ -80,9 +83,14 @@ def intraday_crossovers(
 ) -> DataFrame:
     """Bars whose signal flips against the day's latest earlier non-neutral signal."""
     framed = intraday_frames(
-        select_tickers(bars, tickers), window=window, tolerance=tolerance, crossovers=True, hot_group_rows=hot_group_rows
+        select_tickers(bars, tickers),
+        window=window,
+        tolerance=tolerance,
+        crossovers=True,
+        hot_group_rows=hot_group_rows,
     )
-    return limited(framed.select(*BAR_KEYS, F.col("ma_price").alias("ma"), "signal"), limit, "ticker", "datetrans", "timetrans", "transid")
+    states = framed.select(*BAR_KEYS, F.col("ma_price").alias("ma"), "signal")
+    return limited(states, limit, *CHRONOLOGICAL)
 
 
 def _flagged(days: DataFrame, price: str, ma: str, tolerance: float) -> DataFrame:
