@@ -124,3 +124,24 @@ def test_a_folder_written_elsewhere_is_never_replaced(spark):
     with pytest.raises(Exception):
         sinks.overwrite_delimited(spark.createDataFrame([("A", 1.0)], SCHEMA), path)
     assert open(os.path.join(path, "keep.txt")).read() == "not ours"
+
+
+def test_sorted_export_keeps_ranking_order_across_part_files(spark):
+    import csv
+    import glob
+
+    from tickerflow.plans.exports import export_liquidity
+    from tickerflow.sources.tables import load_bars
+
+    from tests.conftest import data_dir
+
+    path = fresh("liquidity")
+    bars = load_bars(spark, data_dir("sf0.01")).repartition(6)
+    export_liquidity(spark, bars, path)
+    values = []
+    for part in sorted(glob.glob(os.path.join(path, "part-*"))):
+        with open(part, newline="") as f:
+            values += [float(row[3]) if row[3] else None for row in csv.reader(f)]
+    present = [v for v in values if v is not None]
+    assert present == sorted(present, reverse=True)
+    assert all(v is None for v in values[len(present):])
