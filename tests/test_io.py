@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import csv
+import glob
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import types as T
 
+from tests.conftest import data_dir
+from tickerflow.plans.exports import export_liquidity
 from tickerflow.sources import bar_files, catalog, sinks
 from tickerflow.sources.schema import BAR_LINES_SCHEMA
+from tickerflow.sources.tables import load_bars
 
 SCHEMA = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("v", T.DoubleType())])
 
@@ -127,14 +132,6 @@ def test_a_folder_written_elsewhere_is_never_replaced(spark):
 
 
 def test_sorted_export_keeps_ranking_order_across_part_files(spark):
-    import csv
-    import glob
-
-    from tickerflow.plans.exports import export_liquidity
-    from tickerflow.sources.tables import load_bars
-
-    from tests.conftest import data_dir
-
     path = fresh("liquidity")
     bars = load_bars(spark, data_dir("sf0.01")).repartition(6)
     export_liquidity(spark, bars, path)
