@@ -5,11 +5,12 @@ bound distances between other documents.  The join runs in four steps:
 
 1. *Classes.*  Documents with equal shingle sets are one class; its smallest
    id goes on alone.
-2. *Regions.*  Two similar documents share a shingle among their rarest ones
-   (a fifth of the set is enough for a similarity of 0.8).  The smallest
-   document with such a shingle is the pivot of all others that have it, so
-   both ends of every link lie in one region.  Documents alone in all their
-   cells, nearly all of a corpus, are done.
+2. *Regions.*  Two similar documents share some of their rarest shingles: with
+   a similarity of 0.8, at least k of the rarest fifth plus k.  A document that
+   meets others in fewer than k (a fortieth of its set) is done, which leaves a
+   small part of a corpus.  Among the rest, the smallest document with a shingle
+   is the pivot of all others that have it, so both ends of every link lie in
+   one region.
 3. *Windows.*  A region too large for one task is cut into rings by distance
    to its pivot.  By the triangle inequality linked documents lie in the same
    or neighbouring rings, so documents are copied to the neighbours' blocks
@@ -38,7 +39,7 @@ from tickerflow.llm.tables import small_side, written
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-SKETCH_CELLS = 1 << 20
+SKETCH_CELLS = 1 << 22
 SKETCH_SLICES = 64
 # Shingles that one local join holds at most, about 8 bytes each.
 REGION_SHINGLES = 2_000_000
@@ -84,21 +85,33 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(row.counts, dtype=np.int64) for row in sorted(slices)])
 
 
-def _by_rarity(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def rarity_levels(counts: np.ndarray) -> np.ndarray:
+    """0 to 63 per cell of the sketch: how far its count stands out from the even share."""
+    excess = (counts - counts.mean()) / np.sqrt(counts.mean() + 1)
+    return np.minimum(4 * np.log2(np.maximum(excess, 1)), 63).astype(np.uint8)
+
+
+def _by_rarity(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """Values that sort rare shingles before common ones, the same in every document."""
-    own = counts[(shingles & np.uint64(SKETCH_CELLS - 1)).astype(np.int64)]
-    level = np.clip(np.log2(own / (counts.mean() + 1) + 0.5), 0, 31).astype(np.uint64)
+    level = levels[(shingles & np.uint64(SKETCH_CELLS - 1)).astype(np.int64)].astype(np.uint64)
     return np.sort((level << np.uint64(58)) | (shingles >> np.uint64(6)))
 
 
-def _described(docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
+def _must_share(n_shingles, percent: int):
+    """How many of its rarest shingles a document shares with any other it links to."""
+    return 1 + n_shingles * percent // 3200
+
+
+def _described(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
     """Per row its set's size and signature, and the rare shingles one of which any linked set shares."""
 
     def describe(batches):
         for ids, sets in _sets(batches, size):
             lengths = np.array([len(s) for s in sets], dtype=np.int64)
             marks = [(s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)) for s in sets]
-            rare = [_by_rarity(s, counts)[: len(s) + (-percent * len(s) // 100) + 1] if len(s) else s for s in sets]
+            # One more than needed, as the other document may have to share one more.
+            ends = [len(s) + (-percent * len(s) // 100) + _must_share(len(s), percent) + 1 for s in sets]
+            rare = [_by_rarity(s, levels)[:end] for s, end in zip(sets, ends)]
             first, second = np.array(marks, dtype=np.uint64).reshape(-1, 2).T.copy().view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(lengths), pa.array(first), pa.array(second), _lists(rare)],
@@ -108,14 +121,22 @@ def _described(docs: DataFrame, size: int, percent: int, counts: np.ndarray) ->
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, mark_a long, mark_b long, rare array<long>")
 
 
-def _regions(described: DataFrame) -> DataFrame:
+def _shared(posts: DataFrame) -> DataFrame:
+    """(shingle, pivot) for shingles that several documents have."""
+    cells = posts.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+    return cells.where("pivot < last").select("shingle", "pivot")
+
+
+def _regions(described: DataFrame, percent: int) -> DataFrame:
     """(pivot, doc_id, n_shingles): every document beside the pivots it shares a rare shingle with."""
     classes = described.where("n_shingles > 0").groupBy("mark_a", "mark_b").agg(F.min("doc_id").alias("doc_id"))
     first = described.join(classes.select("doc_id"), "doc_id", "left_semi")
     posts = first.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
-    cells = posts.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    shared = cells.where("pivot < last").select("shingle", "pivot")
-    return posts.join(shared, "shingle").select("pivot", "doc_id", "n_shingles").distinct()
+    met = written(posts.join(_shared(posts).select("shingle"), "shingle", "left_semi"), "met")
+    needed = F.expr(f"1 + n_shingles * {int(percent)} div 3200")
+    able = met.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("n")).where(F.col("n") >= needed)
+    met = met.join(able.select("doc_id"), "doc_id", "left_semi")
+    return met.join(_shared(met), "shingle").select("pivot", "doc_id", "n_shingles").distinct()
 
 
 class _Region:
@@ -201,7 +222,7 @@ def _placed_in_blocks(members: DataFrame, sets: DataFrame, percent: int, limit:
 
 def _links(docs: DataFrame, described: DataFrame, size: int, percent: int, limit: int) -> DataFrame:
     """(a, b) links that connect every class of documents with all classes it reaches."""
-    members = written(_regions(described), "regions")
+    members = written(_regions(described, percent), "regions")
     active = small_side(members.select("doc_id").distinct(), "active")
 
     def shingle(batches):
@@ -250,8 +271,8 @@ def near_copy_groups(
     Repeated rows are all returned.  Other columns of ``docs`` are not used.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    counts = shingle_counts(docs, shingle_words)
-    described = written(_described(docs, shingle_words, min_percent, counts), "described")
+    levels = rarity_levels(shingle_counts(docs, shingle_words))
+    described = written(_described(docs, shingle_words, min_percent, levels), "described")
     named = described.where("doc_id is not null")
     roots = components(_links(docs, named, shingle_words, min_percent, region_shingles))
     marks = ["mark_a", "mark_b"]
