@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.llm.near_copies import near_copy_groups
+from tickerflow.llm.quality import judge_quality
 from tickerflow.sources.tables import load_table
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of each other, as groups named by their smallest id."""
     return near_copy_groups(load_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether base limits and learned rules keep it."""
+    return judge_quality(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels"))
