@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerflow.llm.near_copies import near_copy_groups
 from tickerflow.llm.quality import judge_quality
+from tickerflow.llm.repeats import without_repeats
 from tickerflow.sources.tables import load_table
 
 
@@ -17,3 +19,10 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document, and whether base limits and learned rules keep it."""
     return judge_quality(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, with a digest of what is left."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = without_repeats(docs)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
