@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerflow.llm.benchmark_leaks import leaked_items
 from tickerflow.llm.near_copies import near_copy_groups
 from tickerflow.llm.quality import judge_quality
 from tickerflow.llm.repeats import without_repeats
@@ -26,3 +27,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     cut = without_repeats(docs)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items occur in which documents, and with how many edits."""
+    return leaked_items(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
