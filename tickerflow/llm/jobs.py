@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.llm.benchmark_leaks import leaked_items
+from tickerflow.llm.language import learn_profiles, predict_language
 from tickerflow.llm.near_copies import near_copy_groups
 from tickerflow.llm.quality import judge_quality
 from tickerflow.llm.repeats import without_repeats
@@ -32,3 +33,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items occur in which documents, and with how many edits."""
     return leaked_items(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+
+
+def _held_out(parts: int) -> Column:
+    """True for the documents that models are tested on, one in ``parts`` by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 1, F.lit(False))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = load_table(spark, data_dir, "documents")
+    profiles = learn_profiles(docs.where(~_held_out(3)))
+    found = predict_language(docs, profiles)
+    return found.select("doc_id", _held_out(3).alias("held_out"), "lang_pred", "score")
