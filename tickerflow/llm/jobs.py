@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.llm.benchmark_leaks import leaked_items
 from tickerflow.llm.language import learn_profiles, predict_language
+from tickerflow.llm.mixing import training_stream
 from tickerflow.llm.near_copies import near_copy_groups
 from tickerflow.llm.quality import judge_quality
 from tickerflow.llm.repeats import without_repeats
@@ -46,3 +47,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = learn_profiles(docs.where(~_held_out(3)))
     found = predict_language(docs, profiles)
     return found.select("doc_id", _held_out(3).alias("held_out"), "lang_pred", "score")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order to train on all documents in, with small sources repeated up to four times."""
+    return training_stream(load_table(spark, data_dir, "documents"))
