@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.llm.benchmark_leaks import leaked_items
+from tickerflow.llm.dialogues import points_of_view
 from tickerflow.llm.language import learn_profiles, predict_language
 from tickerflow.llm.mixing import training_stream
 from tickerflow.llm.near_copies import near_copy_groups
@@ -52,3 +53,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order to train on all documents in, with small sources repeated up to four times."""
     return training_stream(load_table(spark, data_dir, "documents"))
+
+
+def dialogue_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training text from each participant's point of view."""
+    return points_of_view(load_table(spark, data_dir, "conversations"))
