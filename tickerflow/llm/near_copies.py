@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,14 +71,14 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
         for _, sets in _sets(batches, size):
             cells = np.concatenate(sets) & np.uint64(SKETCH_CELLS - 1)
             totals += np.bincount(cells.astype(np.int64), minlength=SKETCH_CELLS)
-        parts = [part.astype(np.int32).tobytes() for part in np.split(totals, SKETCH_SLICES)]
+        parts = [zstandard.compress(part.astype(np.int32).tobytes(), 1) for part in np.split(totals, SKETCH_SLICES)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SKETCH_SLICES), pa.int32()), pa.array(parts)], ["slice", "counts"])
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SKETCH_CELLS // SKETCH_SLICES, dtype=np.int64)
         for batch in batches:
             for part in batch.column(1):
-                total += np.frombuffer(part.as_py(), dtype=np.int32)
+                total += np.frombuffer(zstandard.decompress(part.as_py()), dtype=np.int32)
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])], ["slice", "counts"])
 
     schema = "slice int, counts binary"
@@ -127,25 +128,27 @@ def _shared(posts: DataFrame) -> DataFrame:
     return cells.where("pivot < last").select("shingle", "pivot")
 
 
-def _regions(described: DataFrame, percent: int) -> DataFrame:
-    """(pivot, doc_id, n_shingles): every document beside the pivots it shares a rare shingle with."""
-    classes = described.where("n_shingles > 0").groupBy("mark_a", "mark_b").agg(F.min("doc_id").alias("doc_id"))
-    first = described.join(classes.select("doc_id"), "doc_id", "left_semi")
+def _regions(first: DataFrame, percent: int) -> DataFrame:
+    """(pivot, doc_id, n_shingles): every document beside a pivot it shares rare shingles with."""
     posts = first.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
     met = written(posts.join(_shared(posts).select("shingle"), "shingle", "left_semi"), "met")
     needed = F.expr(f"1 + n_shingles * {int(percent)} div 3200")
     able = met.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("n")).where(F.col("n") >= needed)
     met = met.join(able.select("doc_id"), "doc_id", "left_semi")
-    return met.join(_shared(met), "shingle").select("pivot", "doc_id", "n_shingles").distinct()
+    members = written(met.join(_shared(met), "shingle").select("pivot", "doc_id", "n_shingles").distinct(), "members")
+    # A pivot that lies in the region of a smaller one hands its own region over, so that
+    # the many pivots of one large group do not each hold the whole group.
+    tops = members.groupBy("doc_id").agg(F.min("pivot").alias("top")).withColumnRenamed("doc_id", "pivot")
+    return members.join(tops, "pivot").select(F.col("top").alias("pivot"), "doc_id", "n_shingles").distinct()
 
 
 class _Region:
     """Shingle sets side by side, to intersect one with all others at once."""
 
-    def __init__(self, sets: pa.Array):
-        self.starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
-        self.sizes = np.diff(sets.offsets.to_numpy())
-        distinct, self.codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        distinct, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
         self._in_pivot = np.zeros(len(distinct), dtype=np.int32)
 
     def linked(self, pivot: int, percent: int) -> np.ndarray:
@@ -156,7 +159,7 @@ class _Region:
         return 100 * common >= percent * (self.sizes + self.sizes[pivot] - common)
 
 
-def spanning_links(ids: np.ndarray, sets: pa.Array, known: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def spanning_links(ids: np.ndarray, sets: list[np.ndarray], known: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect what the region's links connect, without repeating any connection.
 
     ``known`` marks documents already linked to each other.  Every pivot
@@ -182,7 +185,9 @@ def spanning_links(ids: np.ndarray, sets: pa.Array, known: np.ndarray, percent:
                 group[group == other] = group[pivot]
 
 
-def _placed_in_blocks(members: DataFrame, sets: DataFrame, percent: int, limit: int) -> tuple[DataFrame, DataFrame]:
+def _placed_in_blocks(
+    members: DataFrame, docs: DataFrame, size: int, percent: int, limit: int
+) -> tuple[DataFrame, DataFrame]:
     """Cuts large regions into blocks by distance to the pivot.
 
     Returns a row per document and local join it takes part in, and the pivots' own links.
@@ -190,6 +195,14 @@ def _placed_in_blocks(members: DataFrame, sets: DataFrame, percent: int, limit:
     Ring 0 holds what links to the pivot, ring i the distances up to i + 1
     times the largest distance of a link.
     """
+
+    def shingle(batches):
+        for ids, sets in _sets(batches, size):
+            yield pa.RecordBatch.from_arrays([ids, _lists(sets)], ["doc_id", "shingles"])
+
+    active = small_side(members.select("doc_id").distinct(), "active")
+    sets = docs.join(active, "doc_id", "left_semi").mapInArrow(shingle, "doc_id long, shingles array<long>")
+    sets = written(sets, "sets")
     pivot_sets = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
     common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     union = F.size("shingles") + F.size("pivot_shingles") - F.col("common")
@@ -220,16 +233,12 @@ def _placed_in_blocks(members: DataFrame, sets: DataFrame, percent: int, limit:
     return joins, placed.where("known").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
 
 
-def _links(docs: DataFrame, described: DataFrame, size: int, percent: int, limit: int) -> DataFrame:
-    """(a, b) links that connect every class of documents with all classes it reaches."""
-    members = written(_regions(described, percent), "regions")
-    active = small_side(members.select("doc_id").distinct(), "active")
-
-    def shingle(batches):
-        for ids, sets in _sets(batches, size):
-            yield pa.RecordBatch.from_arrays([ids, _lists(sets)], ["doc_id", "shingles"])
+def _links(docs: DataFrame, first: DataFrame, size: int, percent: int, limit: int) -> DataFrame:
+    """(a, b) links that connect every class of documents with all classes it reaches.
 
-    sets = written(docs.join(active, "doc_id", "left_semi").mapInArrow(shingle, "doc_id long, shingles array<long>"), "sets")
+    ``docs`` has the texts and ``first`` a row for one document of each class.
+    """
+    members = written(_regions(first, percent), "regions")
     weights = members.groupBy("pivot").agg(F.sum("n_shingles").alias("weight"))
     large = small_side(weights.where(F.col("weight") > limit).select("pivot"), "large")
     joins = members.join(large, "pivot", "left_anti").select(
@@ -237,16 +246,17 @@ def _links(docs: DataFrame, described: DataFrame, size: int, percent: int, limit
     )
     own_links = None
     if not large.isEmpty():
-        blocks, own_links = _placed_in_blocks(members.join(large, "pivot", "left_semi"), sets, percent, limit)
+        blocks, own_links = _placed_in_blocks(members.join(large, "pivot", "left_semi"), docs, size, percent, limit)
         joins = joins.unionByName(blocks)
 
     def join_region(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        shingles = table["shingles"].combine_chunks()
-        found = spanning_links(table["doc_id"].to_numpy(), shingles, table["known"].to_numpy(), percent)
+        # A doc_id given to two texts stands for both.
+        sets = [s for _, data, offsets in text_slices(table["text"]) for s in shingle_sets(Words(data, offsets), size)]
+        found = spanning_links(table["doc_id"].to_numpy(), sets, table["known"].to_numpy(), percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    links = joins.join(sets, "doc_id").groupBy("pivot", "block").applyInArrow(join_region, "a long, b long")
+    # The texts go to the regions: they take less room than their shingles.
+    links = docs.join(small_side(joins, "joins"), "doc_id").groupBy("pivot", "block").applyInArrow(join_region, "a long, b long")
     return links if own_links is None else links.unionByName(own_links)
 
 
@@ -274,10 +284,11 @@ def near_copy_groups(
     levels = rarity_levels(shingle_counts(docs, shingle_words))
     described = written(_described(docs, shingle_words, min_percent, levels), "described")
     named = described.where("doc_id is not null")
-    roots = components(_links(docs, named, shingle_words, min_percent, region_shingles))
     marks = ["mark_a", "mark_b"]
     classes = named.where("n_shingles > 0").groupBy(marks).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     copied = small_side(classes.where("first < last").select(*marks, "first"), "classes")
+    first = named.join(copied, marks, "left").where("first is null or first = doc_id")
+    roots = components(_links(docs, first, shingle_words, min_percent, region_shingles))
     roots = small_side(roots.select(F.col("node").alias("first"), "root"), "roots")
     return (
         described.drop("rare")
