@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerflow.llm.benchmark_leaks import leaked_items
 from tickerflow.llm.dialogues import points_of_view
 from tickerflow.llm.language import learn_profiles, predict_language
+from tickerflow.llm.language_model import score_texts, train
 from tickerflow.llm.mixing import training_stream
 from tickerflow.llm.near_copies import near_copy_groups
 from tickerflow.llm.quality import judge_quality
@@ -58,3 +59,10 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def dialogue_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a training text from each participant's point of view."""
     return points_of_view(load_table(spark, data_dir, "conversations"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a language model learned from four fifths of them."""
+    docs = load_table(spark, data_dir, "documents")
+    scored = score_texts(docs, train(docs.where(~_held_out(5))))
+    return scored.select("doc_id", _held_out(5).alias("held_out"), *scored.columns[1:])
