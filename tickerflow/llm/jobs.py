@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerflow.llm.archive import look_up, read_records, write_archive
 from tickerflow.llm.benchmark_leaks import leaked_items
 from tickerflow.llm.dialogues import points_of_view
 from tickerflow.llm.language import learn_profiles, predict_language
@@ -66,3 +67,11 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents")
     scored = score_texts(docs, train(docs.where(~_held_out(5))))
     return scored.select("doc_id", _held_out(5).alias("held_out"), *scored.columns[1:])
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives all pages as WARC files, looks every URL up in the index and reads the records back."""
+    pages = load_table(spark, data_dir, "pages")
+    archive = write_archive(pages)
+    records = read_records(archive, look_up(archive, pages))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
