@@ -14,6 +14,7 @@ from tickerflow.llm.mixing import training_stream
 from tickerflow.llm.near_copies import near_copy_groups
 from tickerflow.llm.quality import judge_quality
 from tickerflow.llm.repeats import without_repeats
+from tickerflow.llm.token_counts import read_vocabulary, token_counts
 from tickerflow.sources.tables import load_table
 
 
@@ -75,3 +76,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = write_archive(pages)
     records = read_records(archive, look_up(archive, pages))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens every document has under the byte-level vocabulary in TOKENIZER_DIR."""
+    return token_counts(load_table(spark, data_dir, "documents"), read_vocabulary())
