@@ -27,6 +27,8 @@ def test_learns_an_alternating_pattern(spark):
     assert predictions.where("datetrans <= '20150315'").count() == 0
     assert predictions.where("prob_up < 0 OR prob_up > 1").count() == 0
     assert held_out_accuracy(predictions) > 0.95
+    latest = predictions.where("actual_up is null").collect()
+    assert len(latest) == 12 and len({r.datetrans for r in latest}) == 1
 
 
 def test_features_use_only_past_and_current_days(spark):

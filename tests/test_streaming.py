@@ -8,13 +8,15 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.conftest import assert_same_rows
+from tickerflow import jobs
 from tickerflow.operators.rollups import daily
 from tickerflow.plans.signals import intraday_signal_states
 from tickerflow.sources.bar_files import first_deliveries, parse_bar_lines
 from tickerflow.sources.schema import BAR_LINES_SCHEMA
-from tickerflow.streaming import deliveries, rollup
+from tickerflow.streaming import attempts, deliveries, rollup, signals
 from tickerflow.streaming.signals import stream_intraday_signals
 
 
@@ -126,3 +128,69 @@ def test_compaction_is_idempotent(spark):
     first = rollup.compact_rollup(spark, state)
     assert rollup.compact_rollup(spark, state) == first
     assert_same_rows(rollup.stream_daily_rollup(spark, landing, state).collect(), before)
+
+
+RUNS = {
+    "sync": lambda spark, source, base, **k: deliveries.sync_bar_files(spark, source, f"{base}/bars", f"{base}/state", **k),
+    "rollup": lambda spark, source, base, **k: rollup.stream_daily_rollup(spark, source, f"{base}/state", **k),
+    "signals": lambda spark, source, base, **k: stream_intraday_signals(spark, source, f"{base}/state", **k),
+}
+
+
+def _expected(spark, name):
+    bars = _expected_bars(spark)
+    return {"sync": lambda: bars, "rollup": lambda: daily(bars), "signals": lambda: intraday_signal_states(bars)}[name]()
+
+
+@pytest.mark.parametrize("name", sorted(RUNS))
+def test_deliveries_spread_over_batches_in_any_order(spark, name, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    everything = [row for rows in LANDINGS for row in rows]
+    # The second delivery of a.csv comes before the first, and each lies in several files.
+    for n, part in enumerate([everything[18:], everything[9:18], everything[:4], everything[4:9]]):
+        _land(str(landing), part, n)
+        os.utime(landing / f"landing-{n:03d}.parquet", (n, n))
+    got = RUNS[name](spark, str(landing), str(tmp_path), max_files_per_trigger=1)
+    assert_same_rows(got.collect(), _expected(spark, name).select(*got.columns).collect())
+
+
+@pytest.mark.parametrize("name, stopped", [("sync", "registry"), ("rollup", "output"), ("signals", "after output")])
+def test_restart_after_a_stop(spark, name, stopped, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for n, part in enumerate(LANDINGS):
+        _land(str(landing), part, n)
+    real = attempts.write_attempt
+
+    def stopping(df, root, number, *args, **kwargs):
+        if root.endswith("registry") == (stopped == "registry"):
+            if stopped == "after output":
+                real(df, root, number, *args, **kwargs)
+            else:
+                # What a stopped write leaves behind.
+                df.write.parquet(f"{root}/batch_id={number}/attempt=stopped/_temporary/0")
+            raise RuntimeError("stopped")
+        return real(df, root, number, *args, **kwargs)
+
+    for module in (deliveries, rollup, signals):
+        monkeypatch.setattr(module, "write_attempt", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        RUNS[name](spark, str(landing), str(tmp_path))
+    for module in (deliveries, rollup, signals):
+        monkeypatch.setattr(module, "write_attempt", real)
+    got = RUNS[name](spark, str(landing), str(tmp_path))
+    assert_same_rows(got.collect(), _expected(spark, name).select(*got.columns).collect())
+
+
+def test_table_may_be_a_folder_or_a_file(spark, tmp_path):
+    (tmp_path / "one").mkdir()
+    _land(str(tmp_path / "one"), LANDINGS[0] + LANDINGS[2], 0)
+    (tmp_path / "one" / "landing-000.parquet").rename(tmp_path / "one" / "bar_lines.parquet")
+    folder = tmp_path / "many" / "bar_lines.parquet"
+    folder.mkdir(parents=True)
+    _land(str(folder), LANDINGS[2], 0)
+    _land(str(folder), LANDINGS[0], 1)
+    one, many = (jobs.sync_bar_files(spark, str(tmp_path / shape)).collect() for shape in ("one", "many"))
+    assert one
+    assert_same_rows(one, many)

@@ -12,7 +12,7 @@ DEFAULT_TOLERANCE = 1e-9
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), surrounded by optional spaces.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 
 
 def col(c: str | Column) -> Column:

@@ -14,18 +14,28 @@ from tickerflow.plans import (
     averages,
     checks,
     coverage,
+    desk,
     exports,
     liquidity,
     model,
     quality,
     ranges,
     rankings,
+    repairs,
     returns,
     signals,
 )
 from tickerflow.session import new_work_dir
 from tickerflow.sources import bar_files, catalog, ingest
-from tickerflow.sources.tables import load_bar_lines, load_bars, load_fills, load_watchlists
+from tickerflow.sources.tables import (
+    load_bar_lines,
+    load_bars,
+    load_calendar,
+    load_corrections,
+    load_fills,
+    load_watchlists,
+    table_path,
+)
 from tickerflow.streaming import deliveries, rollup
 from tickerflow.streaming import signals as stream_signals
 
@@ -288,9 +298,9 @@ def infer_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = bar_files.latest_deliveries(load_bar_lines(spark, data_dir))
     base = new_work_dir(spark, "landing")
-    # The landed files themselves: each file name's lines in order, one folder per name.
+    # The landed files themselves: a folder per file name, whose parts hold its lines in order.
     (
-        lines.repartition("file_name")
+        lines.repartitionByRange("file_name", "line_no")
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
         .write.partitionBy("file_name")
@@ -303,8 +313,6 @@ def infer_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tickerflow.sources.tables import table_path
-
     base = new_work_dir(spark, "catalog")
     table = catalog.register_table(
         spark, table_path(data_dir, "minute_bars"), "market", "bars", database_location=f"{base}/market.db"
@@ -327,25 +335,62 @@ def profile_bar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the incremental load twice over the landed lines; the rerun must add nothing."""
     base = new_work_dir(spark, "sync")
-    args = (spark, data_dir, f"{base}/bars", f"{base}/state")
-    deliveries.sync_bar_files(*args, glob="bar_lines.parquet")
-    return deliveries.sync_bar_files(*args, glob="bar_lines.parquet")
+    source, glob = deliveries.landing_source(spark, table_path(data_dir, "bar_lines"))
+    deliveries.sync_bar_files(spark, source, f"{base}/bars", f"{base}/state", glob)
+    return deliveries.sync_bar_files(spark, source, f"{base}/bars", f"{base}/state", glob)
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brings the rollup up to date, compacts it, then restarts on the same checkpoint."""
     base = new_work_dir(spark, "stream_rollup")
-    rollup.stream_daily_rollup(spark, data_dir, base, glob="bar_lines.parquet")
+    source, glob = deliveries.landing_source(spark, table_path(data_dir, "bar_lines"))
+    rollup.stream_daily_rollup(spark, source, base, glob)
     rollup.compact_rollup(spark, base)
-    return rollup.stream_daily_rollup(spark, data_dir, base, glob="bar_lines.parquet")
+    return rollup.stream_daily_rollup(spark, source, base, glob)
 
 
 def stream_intraday_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brings the signals up to date, then restarts on the same checkpoint, which adds nothing."""
     base = new_work_dir(spark, "stream_signals")
-    stream_signals.stream_intraday_signals(spark, data_dir, base, glob="bar_lines.parquet")
-    return stream_signals.stream_intraday_signals(spark, data_dir, base, glob="bar_lines.parquet")
+    source, glob = deliveries.landing_source(spark, table_path(data_dir, "bar_lines"))
+    stream_signals.stream_intraday_signals(spark, source, base, glob=glob)
+    return stream_signals.stream_intraday_signals(spark, source, base, glob=glob)
 
 
 def price_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.price_direction_model(load_bars(spark, data_dir))
+
+
+# Repairs, trades and reports
+
+
+def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repairs.clean_bars(load_bars(spark, data_dir), load_corrections(spark, data_dir))
+
+
+def redelivery_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repairs.redelivery_repairs(load_bar_lines(spark, data_dir))
+
+
+def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.missing_trading_days(load_bars(spark, data_dir), load_calendar(spark, data_dir))
+
+
+def signal_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signals.signal_trades(load_bars(spark, data_dir))
+
+
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signals.signal_backtest(load_bars(spark, data_dir))
+
+
+def desk_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books the usable fills; the others go to a table of their own."""
+    used, aside = desk.split_fills(load_fills(spark, data_dir))
+    aside.write.parquet(f"{new_work_dir(spark, 'desk_profit')}/set_aside")
+    return desk.desk_profit(used, load_bars(spark, data_dir), load_calendar(spark, data_dir))
+
+
+def client_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = new_work_dir(spark, "briefing")
+    return desk.client_briefing(spark, read_bar_lines(spark, data_dir), load_watchlists(spark, data_dir), folder)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.operators.joins import join_small
+
 
 def watchlist_members(watchlists: DataFrame) -> DataFrame:
     """Distinct ``(watchlist_id, ticker)`` pairs; tickers are exact text."""
@@ -14,10 +16,10 @@ def watchlist_members(watchlists: DataFrame) -> DataFrame:
 def join_members(members: DataFrame, per_ticker: DataFrame) -> DataFrame:
     """Attaches per-ticker results to each list that names the ticker.
 
-    Both sides are at ticker grain or smaller; adaptive execution broadcasts
-    whichever side turns out small and splits a ticker that many lists share.
+    ``per_ticker`` has a row per ticker and is broadcast after a size check, so
+    a ticker that half of all lists share is not gathered into one task.
     """
-    return members.join(per_ticker, "ticker", "inner")
+    return join_small(members, per_ticker, ["ticker"])
 
 
 def as_watchlist(tickers, spark=None, watchlist_id: int = 0) -> DataFrame:
@@ -39,8 +41,6 @@ def select_tickers(bars: DataFrame, tickers=None) -> DataFrame:
     A symbol or list becomes a filter that reaches the scan; a DataFrame is
     joined after a size check (see ``join_small``).
     """
-    from tickerflow.operators.joins import join_small
-
     if tickers is None:
         return bars
     if isinstance(tickers, str):

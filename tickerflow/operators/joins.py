@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-def reliable_copy(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the shared checkpoint folder."""
-    from tickerflow.session import shared_dir
+from tickerflow.session import new_work_dir
+
 
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def reliable_copy(df: DataFrame) -> DataFrame:
+    """``df`` computed once, as a table in the shared folder that outlives lost executors."""
+    path = new_work_dir(df.sparkSession, "copy")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # Up to this many rows a key table is broadcast; beyond it the join shuffles.
@@ -26,8 +28,8 @@ def join_small(
 ) -> DataFrame:
     """Joins ``big`` with ``small``, broadcasting ``small`` only after counting it.
 
-    ``small`` is written once as a checkpoint in the shared checkpoint folder
-    and counted there, which also cuts its lineage.  At or
+    ``small`` is written once to the shared folder and counted there, which
+    also cuts its lineage.  At or
     under ``max_broadcast_rows`` it is broadcast, so ``big`` is filtered in
     place without a shuffle and a large key (one huge file or ticker) is never
     gathered into one task; beyond the limit the join shuffles, with adaptive

@@ -31,23 +31,47 @@ def daily(bars: DataFrame) -> DataFrame:
 
 
 def per_ticker(bars: DataFrame) -> DataFrame:
-    """One row per ticker (a null ticker is one group) with the ranking inputs."""
+    """One row per ticker (a null ticker is one group) with the ranking inputs.
+
+    Dates are text, whose minimum needs sorted input; going through ticker-days
+    sorts those few rows instead of all bars.
+    """
+    days = bars.groupBy("ticker", "datetrans").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.sum("closeprice").alias("sum_close"),
+        F.count("closeprice").alias("n_close"),
+        F.sum("volume").alias("sum_volume"),
+        F.count("volume").alias("n_volume"),
+        F.max("closeprice").alias("max_close"),
+        F.min("volume").alias("min_volume"),
+        F.max("volume").alias("max_volume"),
+    )
     return (
-        bars.groupBy("ticker")
+        days.groupBy("ticker")
         .agg(
-            F.count(F.lit(1)).alias("bar_count"),
+            F.sum("bars").alias("bar_count"),
             F.min("datetrans").alias("first_trade_date"),
             F.max("datetrans").alias("last_trade_date"),
-            F.max("closeprice").alias("max_close"),
-            F.avg("closeprice").alias("avg_close"),
-            F.avg("volume").alias("avg_volume"),
-            F.min("volume").alias("min_volume"),
-            F.max("volume").alias("max_volume"),
+            F.max("max_close").alias("max_close"),
+            F.try_divide(F.sum("sum_close"), F.sum("n_close")).alias("avg_close"),
+            F.try_divide(F.sum("sum_volume"), F.sum("n_volume")).alias("avg_volume"),
+            F.min("min_volume").alias("min_volume"),
+            F.max("max_volume").alias("max_volume"),
         )
         .withColumn("avg_liquidity", F.col("avg_close") * F.col("avg_volume"))
     )
 
 
+def date_spans(bars: DataFrame) -> DataFrame:
+    """First and last date and bar count per non-null ticker, by way of its ticker-days."""
+    days = bars.where(F.col("ticker").isNotNull()).groupBy("ticker", "datetrans").agg(F.count(F.lit(1)).alias("bars"))
+    return days.groupBy("ticker").agg(
+        F.min("datetrans").alias("first_trade_date"),
+        F.max("datetrans").alias("last_trade_date"),
+        F.sum("bars").alias("total_records"),
+    )
+
+
 def endpoints(bars: DataFrame) -> DataFrame:
     """Start and end price per ticker: the mean close of its first and last day.
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.operators.baskets import join_members, watchlist_members
-from tickerflow.operators.joins import join_small
-from tickerflow.operators.rollups import daily, per_ticker
+from tickerflow.operators.joins import join_small, reliable_copy
+from tickerflow.operators.rollups import daily, date_spans, per_ticker
 from tickerflow.operators.topk import top_k
 from tickerflow.sources.schema import BAR_COLUMNS
 
@@ -31,11 +31,7 @@ def bar_counts(bars: DataFrame, limit: int | None = 10) -> DataFrame:
 def trading_span(bars: DataFrame, ticker: str | None = None) -> DataFrame:
     """First and last trading date and bar count per non-null ticker."""
     rows = bars.where(F.col("ticker").isNotNull() if ticker is None else F.col("ticker") == ticker)
-    return rows.groupBy("ticker").agg(
-        F.min("datetrans").alias("first_trade_date"),
-        F.max("datetrans").alias("last_trade_date"),
-        F.count(F.lit(1)).alias("total_records"),
-    )
+    return date_spans(rows)
 
 
 def basket_trading_span(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
@@ -43,10 +39,7 @@ def basket_trading_span(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
 
     Bars are reduced to one row per ticker before meeting the watchlists.
     """
-    span = bars.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(
-        F.min("datetrans").alias("first_trade_date"), F.max("datetrans").alias("last_trade_date")
-    )
-    return join_members(watchlist_members(watchlists), span).select(
+    return join_members(watchlist_members(watchlists), date_spans(bars)).select(
         "watchlist_id", "ticker", "first_trade_date", "last_trade_date"
     )
 
@@ -61,9 +54,9 @@ def first_day_bars(bars: DataFrame, ticker: str | None = None) -> DataFrame:
     """
     rows = bars.where(F.col("ticker").isNotNull() if ticker is None else F.col("ticker") == ticker)
     first = (
-        rows.where(F.col("datetrans").isNotNull())
-        .groupBy("ticker")
-        .agg(F.min("datetrans").alias("datetrans"))
+        date_spans(rows)
+        .where(F.col("first_trade_date").isNotNull())
+        .select("ticker", F.col("first_trade_date").alias("datetrans"))
     )
     cols = [c for c in BAR_COLUMNS if c != "transid"]
     return (
@@ -73,6 +66,29 @@ def first_day_bars(bars: DataFrame, ticker: str | None = None) -> DataFrame:
     )
 
 
+def missing_trading_days(bars: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Open market days inside each ticker's first-to-last span on which it has no bar.
+
+    Every date gets the number of open days up to it, so the gap between a
+    ticker's day and its next one is a range of numbers; only gaps are expanded.
+    """
+    open_days = calendar.where("session = 'open'").select("datetrans").distinct().withColumn("is_open", F.lit(1))
+    days = bars.where("ticker is not null and datetrans is not null").select("ticker", "datetrans").distinct()
+    # A row per date, whatever the number of bars.
+    dates = days.select("datetrans").distinct().join(open_days, "datetrans", "full").select(
+        "datetrans", F.coalesce("is_open", F.lit(0)).alias("is_open")
+    )
+    numbered = reliable_copy(dates.withColumn("upto", F.sum("is_open").over(Window.orderBy("datetrans"))))
+    following = Window.partitionBy("ticker").orderBy("datetrans")
+    located = days.join(F.broadcast(numbered), "datetrans").withColumn(
+        "next", F.lead(F.col("upto") - F.col("is_open")).over(following)
+    )
+    gaps = located.where(F.col("next") > F.col("upto")).select(
+        "ticker", F.explode(F.sequence(F.col("upto") + 1, F.col("next"))).alias("upto")
+    )
+    return gaps.join(F.broadcast(numbered.where("is_open = 1")), "upto").select("ticker", "datetrans")
+
+
 def ticker_rollup(bars: DataFrame) -> DataFrame:
     """One summary row per ticker: count, date span, close and volume statistics."""
     return per_ticker(bars).select(

@@ -21,10 +21,9 @@ def bar_quality(bars: DataFrame, session_open: str = SESSION_OPEN, session_close
     have a high below the low; ``off_session_bars`` fall outside the session
     or have no time; ``zero_volume_bars`` traded nothing; ``null_field_bars``
     miss a value; ``flat_day`` is true when the day's high equals its low.
-    Copies are collapsed first with a map-side step, so any number of them
-    costs one row per task.
+    Bars are shuffled once, by minute; copies and minutes are both counted there.
     """
-    rows = bars.where(F.col("ticker").isNotNull())
+    rows = bars.where(F.col("ticker").isNotNull()).repartition("ticker", "datetrans", "timetrans")
     distinct_rows = rows.groupBy(*BAR_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.columns import pct_change
 from tickerflow.operators.baskets import join_members, watchlist_members
-from tickerflow.operators.rollups import endpoints, widest_range_tickers
+from tickerflow.operators.joins import reliable_copy
+from tickerflow.operators.rollups import endpoints, only_tickers, widest_range_tickers
 from tickerflow.operators.topk import top_k
 
 
@@ -83,8 +84,8 @@ def watchlist_returns(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
 
 def top_range_basket_report(bars: DataFrame, n: int = 3) -> DataFrame:
     """The n widest-range tickers with their widest range, span and price change."""
-    basket = widest_range_tickers(bars, n)
-    basket_bars = bars.join(F.broadcast(basket.select("ticker")), "ticker", "left_semi")
+    basket = reliable_copy(widest_range_tickers(bars, n))
+    basket_bars = only_tickers(bars, basket)
     report = basket.join(endpoints(basket_bars), "ticker", "left")
     return _report_columns(report).select(
         "ticker",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerflow.functions.columns import DEFAULT_TOLERANCE, signal_state
+from tickerflow.functions.columns import DEFAULT_TOLERANCE, pct_change, signal_state
 from tickerflow.operators.baskets import select_tickers
 from tickerflow.operators.intraday import DEFAULT_HOT_GROUP_ROWS, intraday_frames
 from tickerflow.plans.averages import daily_means, limited, with_daily_averages
@@ -112,6 +112,74 @@ def daily_signals(bars: DataFrame, window: int = 10, tolerance: float = DEFAULT_
     )
 
 
+def _daily_signals_of(bars: DataFrame, windows: Sequence[int], tolerance: float) -> DataFrame:
+    """``daily_signals`` for several windows at once, with ``window_days`` and the latest signal so far."""
+    days = with_daily_averages(daily_means(bars), windows)
+    choices = [F.struct(F.lit(w).alias("window_days"), F.col(f"ma_{w}").alias("ma")) for w in windows]
+    stacked = days.select("ticker", "datetrans", F.col("daily_avg_close").alias("price"), F.inline(F.array(*choices)))
+    by_day = Window.partitionBy("ticker", "window_days").orderBy("datetrans")
+    latest = F.last("signal", ignorenulls=True)
+    before = latest.over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stacked.withColumn("signal", signal_state("price", "ma", tolerance))
+        .withColumn("is_crossover", F.coalesce(F.col("signal") != before, F.lit(False)))
+        .withColumn("state", latest.over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+
+
+def signal_trades(bars: DataFrame, windows: Sequence[int] = (10, 30), tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+    """Each daily crossover with the ticker's next one and the price change between them.
+
+    The last crossover of a ticker and window is still open: its changes are null.
+    """
+    crossovers = _daily_signals_of(bars, windows, tolerance).where("is_crossover")
+    by_day = Window.partitionBy("ticker", "window_days").orderBy("datetrans")
+    paired = crossovers.withColumn("next_datetrans", F.lead("datetrans").over(by_day)).withColumn(
+        "next_price", F.lead("price").over(by_day)
+    )
+    return paired.select(
+        "ticker",
+        "window_days",
+        "datetrans",
+        "signal",
+        "price",
+        "next_datetrans",
+        "next_price",
+        (F.col("next_price") - F.col("price")).alias("price_change"),
+        pct_change("price", "next_price").alias("pct_change"),
+    )
+
+
+def signal_backtest(
+    bars: DataFrame,
+    windows: Sequence[int] = (10, 30),
+    yearly_target: float = 1.2,
+    tolerance: float = DEFAULT_TOLERANCE,
+) -> DataFrame:
+    """What following the daily signals would have earned, against holding throughout.
+
+    The rule holds a ticker from one priced day to the next while its latest
+    signal is 'entry', at no cost per trade.  Growth is a factor; the yearly one
+    is scaled by calendar days and null where the dates don't allow that.
+    """
+    priced = _daily_signals_of(bars, windows, tolerance).where("price > 0")
+    by_day = Window.partitionBy("ticker", "window_days").orderBy("datetrans")
+    step = F.lead("price").over(by_day) / F.col("price")
+    steps = priced.withColumn("step", F.when(F.col("state") == "entry", step))
+    totals = steps.groupBy("ticker", "window_days").agg(
+        F.coalesce(F.product("step"), F.lit(1.0)).alias("rule_growth"),
+        (F.max_by("price", "datetrans") / F.min_by("price", "datetrans")).alias("hold_growth"),
+        F.min("datetrans").alias("first"),
+        F.max("datetrans").alias("last"),
+    )
+    date = lambda name: F.when(F.col(name).rlike(r"\A[0-9]{8}\z"), F.try_to_date(name, "yyyyMMdd"))
+    days = F.datediff(date("last"), date("first"))
+    yearly = F.when(days > 0, F.pow("rule_growth", F.lit(365.0) / days))
+    return totals.withColumn("yearly_growth", yearly).select(
+        "ticker", "window_days", "rule_growth", "hold_growth", "yearly_growth", (F.col("yearly_growth") > yearly_target).alias("meets_target")
+    )
+
+
 def compare_ma_windows(
     bars: DataFrame, windows: Sequence[int] = (10, 30), tolerance: float = DEFAULT_TOLERANCE, tickers=None
 ) -> DataFrame:

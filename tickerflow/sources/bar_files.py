@@ -23,6 +23,17 @@ _TRAILING_CR = "\r\\z"
 _LEADING_BOM = "\\A\\x{FEFF}"
 
 
+def chosen_deliveries(bar_lines: DataFrame, latest: bool) -> DataFrame:
+    """(file_name, delivery_id): each file's first or latest delivery by landed_at, then id."""
+    pick = F.max_by if latest else F.min_by
+    # Distinct deliveries first (a hash aggregation); the pick over a struct
+    # key then sorts only one row per delivery.
+    landings = bar_lines.select("file_name", "delivery_id", "landed_at").distinct()
+    return landings.groupBy("file_name").agg(
+        pick("delivery_id", F.struct("landed_at", "delivery_id")).alias("delivery_id")
+    )
+
+
 def _pick_delivery(bar_lines: DataFrame, latest: bool) -> DataFrame:
     """Lines of one delivery per file_name, chosen by (landed_at, delivery_id).
 
@@ -30,14 +41,7 @@ def _pick_delivery(bar_lines: DataFrame, latest: bool) -> DataFrame:
     check; the lines are filtered where they are read, and even a file that
     holds a large share of all lines is not shuffled into one task.
     """
-    pick = F.max_by if latest else F.min_by
-    # Distinct deliveries first (a hash aggregation); the pick over a struct
-    # key then sorts only one row per delivery.
-    landings = bar_lines.select("file_name", "delivery_id", "landed_at").distinct()
-    chosen = landings.groupBy("file_name").agg(
-        pick("delivery_id", F.struct("landed_at", "delivery_id")).alias("delivery_id")
-    )
-    return join_small(bar_lines, chosen, ["file_name", "delivery_id"], "left_semi")
+    return join_small(bar_lines, chosen_deliveries(bar_lines, latest), ["file_name", "delivery_id"], "left_semi")
 
 
 def latest_deliveries(bar_lines: DataFrame) -> DataFrame:

@@ -28,3 +28,11 @@ def load_fills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "watchlists")
+
+
+def load_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "bar_corrections")
+
+
+def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "market_calendar")

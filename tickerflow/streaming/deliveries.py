@@ -1,19 +1,15 @@
 """Incremental loads of delivered bar files with Structured Streaming.
 
-The source is a folder where bar-line files land; the file source's offset
-log in the checkpoint records which files each micro-batch took.  Every
-batch is handled by ``foreachBatch`` and writes only folders named by its
-batch id, so a batch that is run again after a failure replaces its own
-output and nothing is loaded twice:
-
-* ``registry/batch_id=<n>``: file names first loaded in batch n, with the
-  delivery chosen.  A name is loaded from its first delivery (earliest
-  landed_at, then smallest id) and never again, even if later deliveries
-  differ.
-* the job's own output, also per batch id.
-
-Batches see deliveries in landing order, since the file source takes files
-oldest first.
+The source is a folder where bar lines land as Parquet files; the stream's
+checkpoint records which of them each micro-batch took.  A file name is loaded
+from its first delivery (earliest landed_at, then smallest id) and never again.
+
+Which delivery that is gets settled before a run's first batch, from everything
+that has landed, and is kept in ``<state>/registry``.  Batches then only keep
+the lines of registered deliveries.  So it doesn't matter how a delivery's
+lines are spread over files and batches, or in which order those come.
+Every write is an attempt in a folder of its own (see ``attempts``), so a run
+that stops anywhere is taken up by the next one.
 """
 
 from __future__ import annotations
@@ -22,42 +18,35 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from tickerflow.sources.bar_files import first_deliveries, parse_bar_lines
-from tickerflow.sources.paths import write_once
+from tickerflow.operators.joins import join_small
+from tickerflow.sources.bar_files import chosen_deliveries, parse_bar_lines
 from tickerflow.sources.schema import BAR_COLUMNS, BAR_LINES_SCHEMA, BAR_SCHEMA, ddl
+from tickerflow.streaming.attempts import finished_attempts, read_finished, write_attempt
 
-
-def stream_bar_lines(
-    spark: SparkSession, source: str, glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """A streaming DataFrame of bar lines landing as Parquet files in ``source``."""
-    reader = spark.readStream.schema(BAR_LINES_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+# Landed files that one micro-batch takes at most, so that a backlog is worked off in steps.
+MAX_FILES_PER_TRIGGER = 1000
+REGISTRY_DDL = "file_name string, delivery_id bigint"
 
 
-def _read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df if before is None else df.where(F.col("batch_id") < before)
+def landing_source(spark: SparkSession, table: str) -> tuple[str, str | None]:
+    """Folder and file-name filter to stream a table from, which may be a folder or a single file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return table, None
+    folder, _, name = table.rpartition("/")
+    return folder, name
 
 
-def new_first_deliveries(spark: SparkSession, batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
-    """Lines of this batch's first deliveries of names not loaded by earlier batches."""
-    chosen = first_deliveries(batch).select("file_name", "delivery_id").distinct()
-    loaded = _read_batches(spark, f"{state_dir}/registry", before=batch_id)
-    if loaded is not None:
-        chosen = chosen.join(loaded.select("file_name"), "file_name", "left_anti")
-    write_once(spark, chosen.write, f"{state_dir}/registry/batch_id={batch_id}")
-    names = spark.read.parquet(f"{state_dir}/registry/batch_id={batch_id}")
-    return batch.join(names, ["file_name", "delivery_id"], "left_semi")
+def register_deliveries(spark: SparkSession, source: str, state_dir: str, glob: str | None = None) -> None:
+    """Settles the delivery to load for every landed file name that has none yet."""
+    reader = spark.read.schema(BAR_LINES_SCHEMA)
+    landed = (reader.option("pathGlobFilter", glob) if glob else reader).parquet(source)
+    registry = f"{state_dir}/registry"
+    known = read_finished(spark, registry, REGISTRY_DDL)
+    new = chosen_deliveries(landed, latest=False).join(known.select("file_name"), "file_name", "left_anti")
+    write_attempt(new, registry, max(finished_attempts(spark, registry), default=-1) + 1)
 
 
 def run_deliveries(
@@ -66,23 +55,26 @@ def run_deliveries(
     state_dir: str,
     handle: Callable[[DataFrame, int], None],
     glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> None:
     """Processes every file landed so far, then stops; a rerun resumes where it stopped.
 
-    ``handle(lines, batch_id)`` gets the parsed first-delivery lines of each
-    batch.  Progress lives in ``<state_dir>/checkpoint``.
+    ``handle(lines, batch_id)`` gets the lines of registered deliveries in each
+    batch, and is called again for a batch that was stopped.
     """
+    register_deliveries(spark, source, state_dir, glob)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            handle(new_first_deliveries(spark, batch, state_dir, batch_id), batch_id)
-        finally:
-            batch.unpersist()
+        chosen = read_finished(spark, f"{state_dir}/registry", REGISTRY_DDL).drop("batch_id")
+        handle(join_small(batch, chosen, ["file_name", "delivery_id"], "left_semi"), batch_id)
 
+    reader = spark.readStream.schema(BAR_LINES_SCHEMA)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     query = (
-        stream_bar_lines(spark, source, glob, max_files_per_trigger)
+        reader.parquet(source)
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
@@ -100,24 +92,20 @@ def sync_bar_files(
     dest: str,
     state_dir: str,
     glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Appends the parsed bars of each not-yet-loaded file to ``dest``; returns ``dest``."""
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        bars = parse_bar_lines(lines, keep=("file_name", "line_no"))
-        write_once(spark, bars.write, f"{dest}/batch_id={batch_id}")
+        write_attempt(parse_bar_lines(lines, keep=("file_name", "line_no")), dest, batch_id)
 
     run_deliveries(spark, source, state_dir, handle, glob, max_files_per_trigger)
     return read_synced(spark, dest)
 
 
 def read_synced(spark: SparkSession, dest: str) -> DataFrame:
-    """The loaded bars: every batch folder under ``dest`` (empty before any load)."""
-    loaded = _read_batches(spark, dest)
-    if loaded is None:
-        return spark.createDataFrame([], "file_name string, line_no bigint, " + ddl(BAR_SCHEMA))
-    return loaded.select(*SYNC_COLUMNS)
+    """The loaded bars: every finished batch under ``dest`` (no rows before any load)."""
+    return read_finished(spark, dest, "file_name string, line_no bigint, " + ddl(BAR_SCHEMA)).select(*SYNC_COLUMNS)
 
 
 def sync_bar_folder(

@@ -16,14 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.sources.bar_files import parse_bar_lines
-from tickerflow.sources.paths import write_once
-from tickerflow.streaming.deliveries import _read_batches, run_deliveries
-
-ROLLUP_DDL = (
-    "ticker string, datetrans string, day_high double, day_low double, daily_range double, "
-    "avg_close double, avg_volume double, bar_count bigint"
-)
-
+from tickerflow.streaming.attempts import finished_attempts, read_finished, write_attempt
+from tickerflow.streaming.deliveries import MAX_FILES_PER_TRIGGER, run_deliveries
 
 def _partials(bars: DataFrame) -> DataFrame:
     return bars.groupBy("ticker", "datetrans").agg(
@@ -37,16 +31,9 @@ def _partials(bars: DataFrame) -> DataFrame:
     )
 
 
-PARTIAL_COLUMNS = (
-    "ticker",
-    "datetrans",
-    "max_high",
-    "min_low",
-    "sum_close",
-    "n_close",
-    "sum_volume",
-    "n_volume",
-    "bars",
+PARTIAL_DDL = (
+    "ticker string, datetrans string, max_high double, min_low double, sum_close double, n_close bigint, "
+    "sum_volume double, n_volume bigint, bars bigint"
 )
 
 
@@ -78,49 +65,21 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def _batch_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Numbers of the ``<prefix>=<n>`` folders under ``path`` (empty if none)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return out
-
-
-def current_partials(spark: SparkSession, state_dir: str) -> DataFrame | None:
+def current_partials(spark: SparkSession, state_dir: str) -> DataFrame:
     """The latest snapshot plus every partial of a later batch."""
-    snapshots = _batch_numbers(spark, f"{state_dir}/snapshots", "upto")
-    upto = max(snapshots) if snapshots else -1
-    parts = []
-    if snapshots:
-        parts.append(spark.read.parquet(f"{state_dir}/snapshots/upto={upto}").select(*PARTIAL_COLUMNS))
-    newer = _read_batches(spark, f"{state_dir}/partials")
-    if newer is not None:
-        parts.append(newer.where(F.col("batch_id") > upto).select(*PARTIAL_COLUMNS))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    snapshots = finished_attempts(spark, f"{state_dir}/snapshots", "upto")
+    if not snapshots:
+        return read_finished(spark, f"{state_dir}/partials", PARTIAL_DDL).drop("batch_id")
+    upto = max(snapshots)
+    newer = read_finished(spark, f"{state_dir}/partials", PARTIAL_DDL, after=upto).drop("batch_id")
+    return spark.read.schema(PARTIAL_DDL).parquet(snapshots[upto]).unionByName(newer)
 
 
 def compact_rollup(spark: SparkSession, state_dir: str) -> int | None:
     """Folds all partials so far into a new snapshot; returns its last batch id."""
-    batches = _batch_numbers(spark, f"{state_dir}/partials", "batch_id")
-    snapshots = _batch_numbers(spark, f"{state_dir}/snapshots", "upto")
-    if not batches or (snapshots and max(snapshots) >= max(batches)):
-        return max(snapshots) if snapshots else None
-    upto = max(batches)
-    partials = current_partials(spark, state_dir)
-    folded = combine_partials(partials)
-    write_once(spark, folded.write, f"{state_dir}/snapshots/upto={upto}")
+    upto = max(finished_attempts(spark, f"{state_dir}/partials"), default=None)
+    if upto is not None:
+        write_attempt(combine_partials(current_partials(spark, state_dir)), f"{state_dir}/snapshots", upto, key="upto")
     return upto
 
 
@@ -129,16 +88,13 @@ def stream_daily_rollup(
     source: str,
     state_dir: str,
     glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Brings the rollup up to date with every landed file and returns it."""
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         part = _partials(parse_bar_lines(lines))
-        write_once(spark, part.write, f"{state_dir}/partials/batch_id={batch_id}")
+        write_attempt(part, f"{state_dir}/partials", batch_id)
 
     run_deliveries(spark, source, state_dir, handle, glob, max_files_per_trigger)
-    partials = current_partials(spark, state_dir)
-    if partials is None:
-        return spark.createDataFrame([], ROLLUP_DDL)
-    return merge_partials(partials)
+    return merge_partials(current_partials(spark, state_dir))

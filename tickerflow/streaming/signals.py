@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.functions.columns import DEFAULT_TOLERANCE
+from tickerflow.functions.columns import DEFAULT_TOLERANCE, month_of
 from tickerflow.operators.intraday import DEFAULT_HOT_GROUP_ROWS, intraday_frames
+from tickerflow.operators.joins import reliable_copy
 from tickerflow.sources.bar_files import parse_bar_lines
-from tickerflow.sources.paths import write_once
-from tickerflow.streaming.deliveries import _read_batches, run_deliveries
+from tickerflow.sources.schema import BAR_SCHEMA, ddl
+from tickerflow.streaming.attempts import read_finished, write_attempt
+from tickerflow.streaming.deliveries import MAX_FILES_PER_TRIGGER, run_deliveries
 
 SIGNAL_DDL = (
     "transid string, ticker string, datetrans string, timetrans string, closeprice double, ma double, signal string"
@@ -35,32 +37,33 @@ def stream_intraday_signals(
     window: int = 10,
     tolerance: float = DEFAULT_TOLERANCE,
     glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Brings the signal table up to date with every landed file and returns it."""
 
+    bars_dir, signals_dir = f"{state_dir}/bars", f"{state_dir}/signals"
+
     def handle(lines: DataFrame, batch_id: int) -> None:
-        bars_dir = f"{state_dir}/bars/batch_id={batch_id}"
-        write_once(spark, parse_bar_lines(lines).where(F.col("ticker").isNotNull()).write, bars_dir)
-        touched = (
-            spark.read.parquet(bars_dir)
-            .select(F.col("ticker").alias("_t"), F.col("datetrans").alias("_d"))
-            .distinct()
-        )
-        loaded = _read_batches(spark, f"{state_dir}/bars").where(F.col("batch_id") <= batch_id)
+        bars = parse_bar_lines(lines).where(F.col("ticker").isNotNull()).withColumn("month", month_of("datetrans"))
+        write_attempt(bars, bars_dir, batch_id, partition_by=("month",))
+        loaded = read_finished(spark, bars_dir, f"{ddl(BAR_SCHEMA)}, month string").where(F.col("batch_id") <= batch_id)
+        days = loaded.where(F.col("batch_id") == batch_id).select("ticker", "datetrans", "month").distinct()
+        touched = reliable_copy(days.select(F.col("ticker").alias("_t"), F.col("datetrans").alias("_d"), "month"))
+        # Only the months that the batch touches are read again.
+        months = [row.month for row in touched.select("month").distinct().collect()]
+        in_months = F.col("month").isin([m for m in months if m is not None])
+        history = loaded.where(in_months | F.col("month").isNull() if None in months else in_months)
         framed = intraday_frames(
-            _touching(loaded, touched), window=window, tolerance=tolerance, hot_group_rows=hot_group_rows
+            _touching(history, touched), window=window, tolerance=tolerance, hot_group_rows=hot_group_rows
         )
         current = framed.select(
             "transid", "ticker", "datetrans", "timetrans", "closeprice", F.col("ma_price").alias("ma"), "signal"
         )
-        write_once(spark, current.write, f"{state_dir}/signals/batch_id={batch_id}")
+        write_attempt(current, signals_dir, batch_id)
 
     run_deliveries(spark, source, state_dir, handle, glob, max_files_per_trigger)
-    signals = _read_batches(spark, f"{state_dir}/signals")
-    if signals is None:
-        return spark.createDataFrame([], SIGNAL_DDL)
+    signals = read_finished(spark, signals_dir, SIGNAL_DDL)
     # The latest batch per ticker-day, by aggregation and join rather than one
     # window per ticker-day, so a large day is not held by one task.
     latest = signals.groupBy("ticker", "datetrans").agg(F.max("batch_id").alias("_b")).select(
