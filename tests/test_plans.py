@@ -55,3 +55,13 @@ def test_basket_rankings_cut_each_ticker_before_the_shuffle(spark):
     path = data_dir("sf0.001")
     text = plan_text(ranges.basket_top_ranges(load_bars(spark, path), load_watchlists(spark, path)))
     assert text.count("WindowGroupLimit") >= 4
+
+
+@pytest.mark.parametrize("name", ["trading_span", "basket_trading_span", "ticker_rollup", "first_day_bars"])
+def test_date_spans_do_not_sort_the_bars(spark, name):
+    text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    # Operators from the scan upwards: the first aggregation is the one over all bars.
+    lines = [line for line in text.splitlines() if re.search(r"[+:*] .*(Aggregate|Scan parquet)", line)]
+    for at, line in enumerate(lines):
+        if "Scan parquet" in line and at and "Aggregate" in lines[at - 1]:
+            assert "HashAggregate" in lines[at - 1]
