@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from functools import cache
 
 import pytest
 
@@ -21,53 +22,55 @@ def tokens(text):
 
 
 class Plain:
-    """Interpolated modified Kneser-Ney over pairs, from dictionaries."""
+    """Interpolated modified Kneser-Ney over runs of up to ``order`` words, from dictionaries."""
 
-    def __init__(self, texts):
-        self.words, self.pairs = Counter(), Counter()
+    def __init__(self, texts, order):
+        self.order, self.words = order, Counter()
+        self.runs = {length: Counter() for length in range(1, order + 1)}
         for text in texts:
-            found = tokens(text)
-            self.words.update(found)
-            self.pairs.update(zip(["\n", *found], found))
-        self.before = Counter(w for _, w in self.pairs)
+            found = ["\n", *tokens(text)]
+            self.words.update(found[1:])
+            for end in range(2, len(found) + 1):
+                # Runs from the start of a text have nothing before them and keep their plain count.
+                self.runs[min(order, end)][tuple(found[max(0, end - order) : end])] += 1
+        for length in range(order, 1, -1):
+            self.runs[length - 1].update(run[1:] for run in self.runs[length])
         spread = lambda counts: [sum(c == k for c in counts.values()) for k in (1, 2, 3, 4)]
-        self.pair_off, self.word_off = Discounts.estimate(*spread(self.pairs)), Discounts.estimate(*spread(self.before))
+        self.discounts = {length: Discounts.estimate(*spread(counts)) for length, counts in self.runs.items()}
 
-    @staticmethod
-    def off(discounts, count):
+    def off(self, length, count):
+        discounts = self.discounts[length]
         return [0, discounts.one, discounts.two, discounts.more][min(count, 3)]
 
-    def single(self, word):
-        spare = sum(self.off(self.word_off, c) for c in self.before.values())
-        n = self.before[word]
-        return (n - self.off(self.word_off, n) + spare / (len(self.words) + 1)) / len(self.pairs)
+    @cache
+    def followers(self, context):
+        return [c for run, c in self.runs[len(context) + 1].items() if run[:-1] == context]
 
     def after(self, context, word):
-        if not self.words[context]:
-            return self.single(word)
-        left = sum(self.off(self.pair_off, c) for (a, _), c in self.pairs.items() if a == context)
-        n = self.pairs[context, word]
-        return (n - self.off(self.pair_off, n) + left * self.single(word)) / self.words[context]
+        length = len(context) + 1
+        seen, n = self.followers(context), self.runs[length][(*context, word)]
+        shorter = self.after(context[1:], word) if context else 1 / (len(self.words) + 1)
+        return (n - self.off(length, n) + sum(self.off(length, c) for c in seen) * shorter) / sum(seen) if seen else shorter
 
     def score(self, text):
-        found = tokens(text)
-        return sum(math.log10(self.after(a, b)) for a, b in zip(["\n", *found], found))
+        found = ["\n", *tokens(text)]
+        return sum(math.log10(self.after(tuple(found[max(0, i - self.order + 1) : i]), found[i])) for i in range(1, len(found)))
 
     def base(self, text):
         n, v = sum(self.words.values()), len(self.words)
         return sum(math.log10((self.words[w] + 0.5) / (n + 0.5 * (v + 1))) for w in tokens(text))
 
 
-@pytest.mark.parametrize("bucket_bytes", [16 << 20, 900])
-def test_scores_match_plain_formula(spark, monkeypatch, bucket_bytes):
+@pytest.mark.parametrize(("order", "bucket_bytes"), [(2, 16 << 20), (2, 900), (3, 16 << 20), (3, 900), (4, 900)])
+def test_scores_match_plain_formula(spark, monkeypatch, order, bucket_bytes):
     monkeypatch.setattr(language_model, "BUCKET_BYTES", bucket_bytes)
     rng = random.Random(8)
     text = lambda: " ".join(rng.choice("ABCDEfghijk")[: rng.randrange(1, 3)] * rng.randrange(1, 4) for _ in range(rng.randrange(40)))
     texts = [text() for _ in range(80)] + [None, "", "one"]
-    plain = Plain(texts)
+    plain = Plain(texts, order)
     known = set(plain.words) | {"never seen"}
-    assert sum(plain.after("a", w) for w in known) == pytest.approx(1)
-    model = train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    assert sum(plain.after(("a",), w) for w in known) == pytest.approx(1)
+    model = train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), order)
     new = [*texts[:30], None, "", "NEVER seen a b", *(text() for _ in range(20)), texts[0]]
     docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(new)], "doc_id long, text string, score string")
     rows = score_texts(docs, model).collect()

@@ -1,11 +1,12 @@
-"""A two-word language model with interpolated modified Kneser-Ney smoothing.
-
-Counting runs in two passes: words get numbers, then pairs of neighbouring
-words are counted as pairs of numbers.  Tasks add up their own counts and send
-them packed by bucket; every bucket becomes a sorted array on the shared
-folder.  Workers map these arrays into memory to score texts, so the model can
-be larger than a worker's memory.  Every text ends in an end token, which is
-also what precedes its first word.
+"""A language model of word sequences with interpolated modified Kneser-Ney smoothing.
+
+Words get numbers first; then runs of as many words as the model's order are
+counted.  Tasks add up their own counts and send them packed by bucket.  Every
+bucket becomes a file of sorted hashes on the shared folder, and tells the next
+shorter runs what came before and after them, down to single words.  Workers
+map these files into memory to score texts, so the model can be larger than a
+worker's memory.  Every text ends in an end token, which is also what precedes
+its first word; nothing precedes that.
 """
 
 from __future__ import annotations
@@ -20,51 +21,88 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.llm.files import open_array, save_array
-from tickerflow.llm.tables import written
 from tickerflow.llm.words import Words, mix, text_slices
 from tickerflow.session import new_work_dir
 
 # Stands for the end token among word hashes.
 END_HASH = np.uint64(1)
+# Stands for what precedes a text's leading end token, and for words without a number.
+NOTHING = np.uint64(0xFFFFFFFF)
+# Words in the longest runs that are counted.
+ORDER = 3
 # Bytes of text whose counts one bucket holds, and counts a task gathers before it sends them on.
 BUCKET_BYTES = 16 << 20
-HELD_COUNTS = 2_000_000
+HELD_COUNTS = 4_000_000
 
-# Pairs are the bulk of a model; their counts are exact up to 16 million.
-COUNT_KINDS = {"words": "i8", "pairs": "f4"}
+PACKED = pa.schema([("bucket", pa.int32()), ("keys", pa.list_(pa.binary())), ("counts", pa.binary()), ("about", pa.list_(pa.int64()))])
+PACKED_DDL = "bucket int, keys array<binary>, counts binary, about array<long>"
 
-PACKED = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
-PACKED_DDL = "bucket int, keys binary, counts binary"
+# Keys are sorted columns: the first of 64 bits (a word's hash or number, or two numbers), then a number of 32 bits for each further word.
+Keys = list[np.ndarray]
 
 
-def _buckets(keys: np.ndarray, bits: int) -> np.ndarray:
-    return (mix(keys) >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), dtype=np.int64)
+def _buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), dtype=np.int64)
 
 
-def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, dtype=int)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+def _hashes(keys: Keys) -> np.ndarray:
+    """A hash per key; different for all keys of one column."""
+    result = mix(keys[0])
+    for column in keys[1:]:
+        result = mix(result + (column.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+    return result
 
 
-def _packed(buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def _joined(words: list[np.ndarray]) -> Keys:
+    """Keys from a column of numbers per word."""
+    if len(words) == 1:
+        return [words[0].astype(np.uint64)]
+    return [words[0].astype(np.uint64) << np.uint64(32) | words[1].astype(np.uint64), *(w.astype(np.uint32) for w in words[2:])]
+
+
+def _words(keys: Keys) -> list[np.ndarray]:
+    """The numbers in keys of two or more words."""
+    return [keys[0] >> np.uint64(32), keys[0] & NOTHING, *keys[1:]]
+
+
+def _sum_by_key(keys: Keys, counts: np.ndarray) -> tuple[Keys, np.ndarray]:
+    order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0], kind="stable")
+    keys = [column[order] for column in keys]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in keys])
+    first = np.flatnonzero(new)
+    return [column[first] for column in keys], np.add.reduceat(counts[order], first, axis=0, dtype=np.int64) if len(first) else counts
+
+
+def _squeezed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes, and so on, as the upper ones are mostly alike."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), 1)
+
+
+def _restored(packed: bytes, kind: type, width: int = 1) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(np.dtype(kind).itemsize * width, -1)
+    values = np.ascontiguousarray(planes.T).view(kind)
+    return values if width > 1 else values.ravel()
+
+
+def _packed(buckets: np.ndarray, keys: Keys, counts: np.ndarray) -> list[dict]:
     """A row per bucket; ``keys`` are sorted, so the differences are small and compress well."""
-    order = np.argsort(buckets, kind="stable")
-    numbers, first = np.unique(buckets[order], return_index=True)
+    order = np.argsort(buckets.astype(np.uint16) if len(buckets) and buckets.max() < 1 << 16 else buckets, kind="stable")
     rows = []
-    for number, part in zip(numbers.tolist(), np.split(order, first[1:]) if len(first) else []):
-        steps = np.diff(keys[part], prepend=np.zeros(1, dtype=keys.dtype), axis=0)
-        rows.append(
-            {"bucket": number, "keys": zstandard.compress(steps.tobytes(), 1), "counts": zstandard.compress(counts[part].tobytes(), 1)}
-        )
-    return pa.RecordBatch.from_pylist(rows, schema=PACKED)
+    for number, first, last in zip(*_ranges(buckets[order])):
+        part = order[first:last]
+        columns = [np.diff(keys[0][part], prepend=np.uint64(0)), *(column[part] for column in keys[1:])]
+        rows.append({"bucket": number, "keys": [_squeezed(c) for c in columns], "counts": _squeezed(counts[part].astype(np.uint32))})
+    return rows
 
 
-def _unpacked(table: pa.Table, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    keys = [np.cumsum(np.frombuffer(zstandard.decompress(x.as_py()), dtype=np.uint64), dtype=np.uint64) for x in table["keys"]]
-    counts = [np.frombuffer(zstandard.decompress(x.as_py()), dtype=np.int64 if width == 1 else np.uint32) for x in table["counts"]]
-    return np.concatenate(keys), np.concatenate(counts).reshape(-1, width) if width > 1 else np.concatenate(counts)
+def _unpacked(table: pa.Table, width: int = 1) -> tuple[Keys, np.ndarray]:
+    columns, counts = [], []
+    for keys, packed in zip(table["keys"], table["counts"]):
+        first, *others = keys.as_py()
+        columns.append([np.cumsum(_restored(first, np.uint64), dtype=np.uint64), *(_restored(c, np.uint32) for c in others)])
+        counts.append(_restored(packed.as_py(), np.uint32, width))
+    return [np.concatenate(parts) for parts in zip(*columns)], np.concatenate(counts)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, np.ndarray]]:
@@ -77,12 +115,14 @@ def _tokens(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa
 
 
 class SortedShards:
-    """Sorted keys in a file per bucket, with their counts."""
+    """Sorted keys in a file per bucket, with their counts.
+
+    Numbers tell the bucket and the place in it by count, so frequent keys have small numbers, which compress well.
+    """
 
     def __init__(self, folder: str, name: str, bits: int, sizes: list[int]):
         self.folder, self.name, self.bits, self.sizes = folder, name, bits, sizes
-        self.bases = np.concatenate([[0], np.cumsum(sizes)])
-        self._open: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self._open: dict[int, tuple[np.ndarray, ...]] = {}
 
     def __getstate__(self):
         return {**self.__dict__, "_open": {}}
@@ -90,7 +130,7 @@ class SortedShards:
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of each key (-1 if there is none) and its count (0)."""
         distinct, where = np.unique(keys, return_inverse=True)
-        buckets = _buckets(distinct, self.bits)
+        buckets = _buckets(mix(distinct), self.bits)
         order = np.argsort(buckets, kind="stable")
         numbers, counts = np.full(len(distinct), -1, dtype=np.int64), np.zeros(len(distinct), dtype=np.int64)
         for bucket, first, last in zip(*_ranges(buckets[order])):
@@ -98,12 +138,12 @@ class SortedShards:
                 continue
             if bucket not in self._open:
                 path = f"{self.folder}/{self.name}-{bucket}"
-                self._open[bucket] = open_array(f"{path}.keys", "u8"), open_array(f"{path}.counts", COUNT_KINDS[self.name])
-            stored, stored_counts = self._open[bucket]
+                self._open[bucket] = open_array(f"{path}.keys", "u8"), open_array(f"{path}.counts", "i8"), open_array(f"{path}.places", "u4")
+            stored, stored_counts, places = self._open[bucket]
             part = order[first:last]
             at = np.minimum(np.searchsorted(stored, distinct[part]), len(stored) - 1)
             hit = stored[at] == distinct[part]
-            numbers[part[hit]] = self.bases[bucket] + at[hit]
+            numbers[part[hit]] = places[at[hit]].astype(np.int64) << self.bits | bucket
             counts[part[hit]] = stored_counts[at[hit]]
         return numbers[where], counts[where]
 
@@ -114,6 +154,84 @@ def _ranges(ordered: np.ndarray) -> tuple[list[int], list[int], list[int]]:
     return values.tolist(), first.tolist(), [*first[1:].tolist(), len(ordered)]
 
 
+class Runs:
+    """Sorted hashes of runs of words in a file per bucket, with a few counts each.
+
+    A table of where each leading part of a hash begins saves storing that part.
+    Counts take a byte; those over 254 are in a list of their own.
+    """
+
+    def __init__(self, folder: str, length: int, bits: int, sizes: list[int], width: int):
+        self.path, self.bits, self.sizes, self.width = f"{folder}/runs-{length}", bits, sizes, width
+        self._open: dict[int, tuple[np.ndarray, ...]] = {}
+
+    def __getstate__(self):
+        return {**self.__dict__, "_open": {}}
+
+    @staticmethod
+    def _stored_bytes(size: int, bits: int) -> int:
+        return min(8, -(-(64 - bits - max(0, size.bit_length() - 2)) // 8))
+
+    @staticmethod
+    def _leading(hashes: np.ndarray, bits: int, stored: int) -> np.ndarray:
+        """What a hash has between its bucket's number and its stored bytes."""
+        return (hashes << np.uint64(bits) >> np.uint64(bits) >> np.uint64(8 * stored)).astype(np.int64) if stored < 8 else np.zeros(len(hashes), np.int64)
+
+    @staticmethod
+    def save(folder: str, length: int, bits: int, bucket: int, hashes: np.ndarray, counts: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        hashes, counts = hashes[order], counts[order]
+        stored = Runs._stored_bytes(len(hashes), bits)
+        leading = Runs._leading(hashes, bits, stored)
+        starts = np.searchsorted(leading, np.arange((1 << max(0, 64 - bits - 8 * stored)) + 1))
+        rows = np.empty((len(hashes), stored + counts.shape[1]), dtype=np.uint8)
+        rows[:, :stored] = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :stored]
+        rows[:, stored:] = np.minimum(counts, 255)
+        large = np.flatnonzero(counts.ravel() >= 255)
+        path = f"{folder}/runs-{length}-{bucket}"
+        save_array(f"{path}.rows", rows)
+        save_array(f"{path}.starts", starts.astype(np.uint32))
+        save_array(f"{path}.large", np.stack([large, counts.ravel()[large]]).astype(np.int64))
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The counts of each hash; zeros if there is none."""
+        distinct, where = np.unique(hashes, return_inverse=True)
+        counts = np.zeros((len(distinct), self.width), dtype=np.int64)
+        for bucket, first, last in zip(*_ranges(_buckets(distinct, self.bits))):
+            if self.sizes[bucket]:
+                counts[first:last] = self._find_in(bucket, distinct[first:last])
+        return counts[where]
+
+    def _find_in(self, bucket: int, hashes: np.ndarray) -> np.ndarray:
+        stored = self._stored_bytes(self.sizes[bucket], self.bits)
+        if bucket not in self._open:
+            path = f"{self.path}-{bucket}"
+            rows = open_array(f"{path}.rows", "u1").reshape(-1, stored + self.width)
+            self._open[bucket] = rows, open_array(f"{path}.starts", "u4"), open_array(f"{path}.large", "i8").reshape(2, -1)
+        rows, starts, large = map(np.asarray, self._open[bucket])
+
+        def at(places: np.ndarray) -> np.ndarray:
+            values = np.zeros((len(places), 8), dtype=np.uint8)
+            values[:, :stored] = rows[np.minimum(places, len(rows) - 1), :stored]
+            return values.view("<u8").ravel()
+
+        wanted = hashes & np.uint64((1 << 8 * stored) - 1)
+        leading = self._leading(hashes, self.bits, stored)
+        low, end = starts[leading].astype(np.int64), starts[leading + 1].astype(np.int64)
+        high = end.copy()
+        while (low < high).any():
+            middle = (low + high) >> 1
+            less = (at(middle) < wanted) & (low < high)
+            low, high = np.where(less, middle + 1, low), np.where(less, high, np.minimum(middle, high))
+        hit = np.flatnonzero((low < end) & (at(low) == wanted))
+        counts = np.zeros((len(hashes), self.width), dtype=np.int64)
+        found = rows[low[hit], stored:].astype(np.int64)
+        row, column = np.nonzero(found == 255)
+        found[row, column] = large[1][np.searchsorted(large[0], low[hit][row] * self.width + column)]
+        counts[hit] = found
+        return counts
+
+
 def _count(texts: DataFrame, keys_of: Callable, bits: int) -> DataFrame:
     """Counts the keys that ``keys_of`` yields for the texts, packed by bucket."""
 
@@ -121,24 +239,32 @@ def _count(texts: DataFrame, keys_of: Callable, bits: int) -> DataFrame:
         held, size = [], 0
 
         def total():
-            return _sum_by_key(np.concatenate([k for k, _ in held]), np.concatenate([c for _, c in held]))
+            keys = [np.concatenate(parts) for parts in zip(*held)]
+            keys, counts = _sum_by_key(keys, np.ones(len(keys[0]), dtype=np.uint32))
+            return pa.RecordBatch.from_pylist(_packed(_buckets(_hashes(keys), bits), keys, counts), schema=PACKED)
 
         for keys in keys_of(batches):
-            ordered = np.sort(keys)
-            first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-            held.append((ordered[first], np.diff(np.append(first, len(ordered)))))
-            size += len(first)
+            held.append(keys)
+            size += len(keys[0])
             if size > HELD_COUNTS:
-                keys, counts = total()
+                yield total()
                 held, size = [], 0
-                yield _packed(_buckets(keys, bits), keys, counts)
         if held:
-            keys, counts = total()
-            yield _packed(_buckets(keys, bits), keys, counts)
+            yield total()
 
     return texts.mapInArrow(count, PACKED_DDL)
 
 
+def _runs_before(numbers: np.ndarray, bounds: np.ndarray, order: int) -> list[np.ndarray]:
+    """Per token the numbers of the ``order - 1`` words before it and its own, as columns."""
+    columns = [numbers]
+    for distance in range(1, order):
+        before = np.roll(columns[0], 1)
+        before[bounds[:-1]] = numbers[bounds[1:] - 1] if distance == 1 else NOTHING
+        columns.insert(0, before)
+    return columns
+
+
 @dataclass(frozen=True)
 class Discounts:
     """What is taken off counts of one, two, and three or more."""
@@ -157,130 +283,158 @@ class Discounts:
         return Discounts(*(min(max(d, 0.1), k - 0.05) for k, d in enumerate(found, 1)))
 
     def of(self, counts: np.ndarray) -> np.ndarray:
-        return np.choose(np.minimum(counts, 3), [0.0, self.one, self.two, self.more])
+        return np.choose(np.minimum(counts, 3).astype(np.int64), [0.0, self.one, self.two, self.more])
 
 
 @dataclass(frozen=True)
 class Model:
-    """Where a trained model's arrays lie, and its totals."""
+    """Where a trained model's arrays lie, and its totals.
+
+    ``runs`` and ``discounts`` go by the number of words, from two and from one.
+    """
 
     words: SortedShards
-    pairs: SortedShards
+    runs: list[Runs]
+    discounts: list[Discounts]
     n_tokens: int
     n_words: int
     n_pairs: int
-    pair_discounts: Discounts
-    word_discounts: Discounts
     n_followed: tuple[int, int, int]
 
     def statistics(self, numbers: np.ndarray) -> np.ndarray:
-        """Per word number: followers seen once, twice, more often, and distinct words before it."""
-        result = np.zeros((len(numbers), 4), dtype=np.int64)
-        bucket_of = np.searchsorted(self.words.bases, numbers, side="right") - 1
+        """Per word number: distinct words before it, the sum of its followers' counts, and followers with counts of one, two and more."""
+        result = np.zeros((len(numbers), 5))
+        bucket_of = numbers & ((1 << self.words.bits) - 1)
         order = np.argsort(bucket_of, kind="stable")
         for bucket, first, last in zip(*_ranges(bucket_of[order])):
             part = order[first:last]
-            table = open_array(f"{self.words.folder}/around-{bucket}", "u4").reshape(-1, 4)
-            result[part] = table[numbers[part] - self.words.bases[bucket]]
+            table = open_array(f"{self.words.folder}/around-{bucket}", "f4").reshape(-1, 5)
+            result[part] = table[numbers[part] >> self.words.bits]
         return result
 
 
-def train(docs: DataFrame) -> Model:
-    """Learns from all of ``docs`` (text); a null text is an empty one."""
+def _often(counts: np.ndarray) -> list[int]:
+    """How many counts are one, two, three, four, and more."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:].tolist()
+
+
+def train(docs: DataFrame, order: int = ORDER) -> Model:
+    """Learns from all of ``docs`` (text); a null text is an empty one.
+
+    A word's probability depends on the ``order - 1`` words before it, at least one.
+    """
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark = docs.sparkSession
     folder = new_work_dir(spark, "language-model")
     texts = docs.select(F.col("text").cast("string").alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = int(n_bytes // BUCKET_BYTES).bit_length()
 
-    def save(name: str, around: Callable):
-        def reduce(table: pa.Table) -> pa.Table:
-            bucket = table["bucket"][0].as_py()
-            keys, counts = _sum_by_key(*_unpacked(table))
-            save_array(f"{folder}/{name}-{bucket}.keys", keys)
-            save_array(f"{folder}/{name}-{bucket}.counts", counts.astype(COUNT_KINDS[name]))
-            return around(bucket, keys, counts)
-
-        return reduce
+    def save_words(table: pa.Table) -> pa.Table:
+        bucket = table["bucket"][0].as_py()
+        (keys,), counts = _sum_by_key(*_unpacked(table))
+        save_array(f"{folder}/words-{bucket}.keys", keys)
+        save_array(f"{folder}/words-{bucket}.counts", counts.astype(np.int64))
+        places = np.empty(len(keys), dtype=np.uint32)
+        places[np.argsort(-counts, kind="stable")] = np.arange(len(keys))
+        save_array(f"{folder}/words-{bucket}.places", places)
+        return pa.table({"bucket": [bucket], "size": [len(keys)], "total": [int(counts.sum())]})
 
     # Spark makes the folder, whatever file system it is on.
     spark.createDataFrame([(bits,)], "bits int").coalesce(1).write.parquet(f"{folder}/about")
-    sizes = lambda bucket, keys, counts: pa.table({"bucket": [bucket], "size": [len(keys)], "total": [int(counts.sum())]})
-    hashed = _count(texts, lambda batches: (hashes for *_, hashes, _ in _tokens(batches, 0)), bits)
-    found = hashed.groupBy("bucket").applyInArrow(save("words", sizes), "bucket long, size long, total long").collect()
+    hashed = _count(texts, lambda batches: ([hashes] for *_, hashes, _ in _tokens(batches, 0)), bits)
+    found = hashed.groupBy("bucket").applyInArrow(save_words, "bucket long, size long, total long").collect()
     by_bucket = {row.bucket: row for row in found}
     words = SortedShards(folder, "words", bits, [by_bucket[b].size if b in by_bucket else 0 for b in range(1 << bits)])
     n_words, n_tokens = sum(r.size for r in found), sum(r.total for r in found)
 
-    def pairs_of(batches):
+    def runs_of(batches):
         for *_, hashes, bounds in _tokens(batches, 0):
-            numbers = words.find(hashes)[0].astype(np.uint64)
-            before = np.roll(numbers, 1)
-            before[bounds[:-1]] = numbers[bounds[1:] - 1]
-            yield before << np.uint64(32) | numbers
-
-    def around(bucket: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-        """What the pairs of a bucket say about their words, dealt to the buckets of the words."""
-        first, second = keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF)
-        seen = np.zeros((len(keys) * 2, 4), dtype=np.uint32)
-        seen[np.arange(len(keys)), np.minimum(counts, 3) - 1] = 1
-        seen[len(keys) :, 3] = 1
-        numbers = np.concatenate([first, second])
-        order = np.argsort(numbers, kind="stable")
-        starts = np.flatnonzero(np.concatenate([[True], numbers[order][1:] != numbers[order][:-1]]))
-        numbers, seen = numbers[order][starts], np.add.reduceat(seen[order], starts, dtype=np.uint32)
-        rows = _packed(np.searchsorted(words.bases, numbers, side="right") - 1, numbers, seen)
-        often = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
-        return pa.table({**{n: rows[n] for n in PACKED.names}, "size": [len(keys)] * len(rows), "source": [bucket] * len(rows), "often": [often] * len(rows)})
-
-    schema = f"{PACKED_DDL}, size long, source long, often array<long>"
-    counted = _count(texts, pairs_of, bits).groupBy("bucket").applyInArrow(save("pairs", around), schema)
-    counted = written(counted, "pairs")
-    found = counted.select("source", "size", "often").distinct().collect()
-    by_bucket = {row.source: row.size for row in found}
-    pairs = SortedShards(folder, "pairs", bits, [by_bucket.get(b, 0) for b in range(1 << bits)])
-    often = np.sum([row.often for row in found], axis=0).tolist() if found else [0] * 4
-
-    def gather(table: pa.Table) -> pa.Table:
+            yield _joined(_runs_before(words.find(hashes)[0].astype(np.uint64), bounds, order))
+
+    def save_runs(length: int) -> Callable:
+        """Stores runs of one length, and deals what they say about shorter ones to the buckets of those."""
+
+        def shorter(numbers: list[np.ndarray], seen: np.ndarray) -> list[dict]:
+            keys, seen = _sum_by_key(_joined(numbers), seen)
+            home = _buckets(_hashes(keys), bits) if length > 2 else (keys[0] & np.uint64((1 << bits) - 1)).astype(np.int64)
+            return _packed(home, keys, seen)
+
+        def reduce(table: pa.Table) -> pa.Table:
+            bucket = table["bucket"][0].as_py()
+            if bucket < 0:
+                return table
+            width = 1 if length == order else 5
+            keys, counts = _sum_by_key(*_unpacked(table, width))
+            counts = counts.reshape(-1, width)
+            numbers, times = _words(keys), counts[:, 0]
+            whole = numbers[0] != NOTHING
+            Runs.save(folder, length, bits, bucket, _hashes(keys)[whole], counts[whole])
+            rows = [{"bucket": -1, "about": [length, bucket, int(whole.sum()), *_often(times[whole])]}]
+            # Nothing comes before the start of a text, so runs from there keep their plain count.
+            seen = np.zeros((len(times), 5), dtype=np.uint32)
+            seen[:, 0] = np.where(whole, 1, times)
+            rows += shorter(numbers[1:], seen)
+            seen = np.zeros((int(whole.sum()), 5), dtype=np.uint32)
+            seen[:, 1] = times[whole]
+            seen[np.arange(len(seen)), np.minimum(times[whole], 3) + 1] = 1
+            rows += shorter([n[whole] for n in numbers[:-1]], seen)
+            return pa.Table.from_pylist(rows, schema=PACKED)
+
+        return reduce
+
+    def save_around(table: pa.Table) -> pa.Table:
         bucket = table["bucket"][0].as_py()
-        total = np.zeros((words.sizes[bucket], 4), dtype=np.uint32)
+        if bucket < 0:
+            return table.select(["about"])
+        total = np.zeros((words.sizes[bucket], 5), dtype=np.int64)
         for row in range(len(table)):
-            numbers, seen = _unpacked(table.slice(row, 1), 4)
-            total[(numbers - np.uint64(words.bases[bucket])).astype(np.int64)] += seen
-        save_array(f"{folder}/around-{bucket}", total)
-        return pa.table({"often": [np.bincount(np.minimum(total[:, 3], 5), minlength=6)[1:].tolist()]})
-
-    before = counted.select("bucket", "keys", "counts").groupBy("bucket").applyInArrow(gather, "often array<long>").collect()
-    spread = np.sum([row.often for row in before], axis=0).tolist() if before else [0] * 5
+            (numbers,), seen = _unpacked(table.slice(row, 1), 5)
+            total[(numbers >> np.uint64(bits)).astype(np.int64)] += seen
+        save_array(f"{folder}/around-{bucket}", total.astype(np.float32))
+        return pa.table({"about": [[1, bucket, len(total), *_often(total[:, 0])]]})
+
+    counted = _count(texts, runs_of, bits)
+    for length in range(order, 1, -1):
+        counted = counted.groupBy("bucket").applyInArrow(save_runs(length), PACKED_DDL)
+    about = [row.about for row in counted.groupBy("bucket").applyInArrow(save_around, "about array<long>").collect()]
+    sizes = {(length, bucket): size for length, bucket, size, *_ in about}
+    often = [np.sum([[0] * 5, *(a[3:] for a in about if a[0] == length)], axis=0).tolist() for length in range(1, order + 1)]
+    runs = [
+        Runs(folder, length, bits, [sizes.get((length, b), 0) for b in range(1 << bits)], 1 if length == order else 5)
+        for length in range(2, order + 1)
+    ]
     return Model(
-        words, pairs, n_tokens, n_words, sum(by_bucket.values()), Discounts.estimate(*often), Discounts.estimate(*spread[:4]),
-        (spread[0], spread[1], sum(spread[2:])),
+        words, runs, [Discounts.estimate(*o[:4]) for o in often], n_tokens, n_words, sum(often[1]), (often[0][0], often[0][1], sum(often[0][2:]))
     )
 
 
 def token_scores(model: Model, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's probability after the one before it, and its count in training."""
+    """Each token's probability after those before it, and its count in training."""
     numbers, counts = model.words.find(hashes)
     known = numbers >= 0
-    seen = np.zeros((len(numbers), 4), dtype=np.int64)
+    seen = np.zeros((len(numbers), 5))
     distinct, where = np.unique(numbers[known], return_inverse=True)
     seen[known] = model.statistics(distinct)[where]
     # Lowest order: how many different words a word follows, mixed with an even share for all words and one unknown.
-    off = model.word_discounts
+    off = model.discounts[0]
     spare = sum(d * n for d, n in zip((off.one, off.two, off.more), model.n_followed))
     pairs = max(model.n_pairs, 1)
-    single = (seen[:, 3] - off.of(seen[:, 3])) / pairs + (spare / pairs if model.n_pairs else 1.0) / (model.n_words + 1)
+    scores = (seen[:, 0] - off.of(seen[:, 0])) / pairs + (spare / pairs if model.n_pairs else 1.0) / (model.n_words + 1)
     before = np.roll(np.arange(len(numbers)), 1)
     before[bounds[:-1]] = bounds[1:] - 1
-    context = counts[before]
-    codes = numbers[before].astype(np.uint64) << np.uint64(32) | numbers.astype(np.uint64)
-    together = np.zeros(len(numbers), dtype=np.int64)
-    both = known & known[before]
-    together[both] = model.pairs.find(codes[both])[1]
-    off = model.pair_discounts
-    left = seen[before, :3] @ np.array([off.one, off.two, off.more])
-    scores = (together - off.of(together) + left * single) / np.maximum(context, 1)
-    return np.where(context > 0, scores, single), counts
+    columns = _runs_before(np.where(known, numbers, int(NOTHING)).astype(np.uint64), bounds, len(model.runs) + 1)
+    for length, (runs, off) in enumerate(zip(model.runs, model.discounts[1:]), 2):
+        context = seen[before]
+        numbers = columns[-length:]
+        whole = np.logical_and.reduce([n != NOTHING for n in numbers])
+        seen = np.zeros((len(whole), runs.width))
+        seen[whole] = runs.find(_hashes(_joined([n[whole] for n in numbers])))
+        left = context[:, 2:] @ np.array([off.one, off.two, off.more])
+        mixed = (seen[:, 0] - off.of(seen[:, 0]) + left * scores) / np.maximum(context[:, 1], 1)
+        scores = np.where(context[:, 1] > 0, mixed, scores)
+    return scores, counts
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
