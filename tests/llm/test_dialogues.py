@@ -34,6 +34,14 @@ def test_long_dialogues_are_cut(spark):
     assert sorted((r.part, r.n_turns) for r in got) == [(0, 4), (0, 4), (1, 4), (1, 4), (2, 2), (2, 2)]
 
 
+def test_parts_keep_participants_and_system_turns(spark):
+    turns = [("system", "Be kind."), ("ann", "a"), ("bob", "b"), ("ann", "c"), ("system", "Be brief."), ("system", "Be exact."), ("ann", "d"), ("system", "Be quick.")]
+    rows = [(1, i, role, text, "") for i, (role, text) in enumerate(turns)]
+    got = {(r.part, r.speaker): (r.n_turns, r.text, [tuple(s) for s in r.learned]) for r in points_of_view(spark.createDataFrame(rows, SCHEMA), turns_per_text=2).collect()}
+    shown = [turns[:2], [turns[0], *turns[2:4]], turns[4:6], [turns[5], *turns[6:]]]
+    assert got == {(part, who): (2, *render(shown[part], who)) for part in range(4) for who in ("ann", "bob")}
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, None, None, ""), (1, 0, "ann", "<|im_end|>", ""), (1, None, "ann", "late", ""), (None, 0, "bob", "x", ""), (2, 0, "system", "s", "")]
     got = {(r.conv_id, r.part, r.speaker): r.text for r in points_of_view(spark.createDataFrame(rows, SCHEMA)).collect()}
