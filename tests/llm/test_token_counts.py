@@ -47,3 +47,8 @@ def test_documents(spark, monkeypatch):
         assert rows[i].n_tokens == sum(every_segmentation(w.encode(), vocabulary) for w in words)
     assert rows[4].n_tokens == 701 and 0 < rows[5].n_tokens <= 9000
     assert token_counts(docs.limit(0), vocabulary).collect() == []
+
+
+def test_long_runs_are_counted_whole(spark):
+    docs = spark.createDataFrame([(1, "x" * 9003)], "doc_id long, text string")
+    assert token_counts(docs, {b"x": -4.0, b"x" * 7: -8.0}).first().n_tokens == 9003 // 7 + 1

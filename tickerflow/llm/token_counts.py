@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+from collections import deque
 
 import pyarrow as pa
 import regex
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct pre-tokens whose counts a task remembers.
 REMEMBERED = 500_000
-# A longer run of one kind is counted in pieces of so many bytes, as a pass takes time for each byte.
+# A pre-token of more bytes shares no prefixes: only the scores that a next token can reach are kept.
 LONGEST = 4096
 
 
@@ -46,31 +47,37 @@ def count_tokens(pre_tokens: list[bytes], vocabulary: dict[bytes, float]) -> dic
     """
     longest = max(map(len, vocabulary), default=1)
     unknown = min(vocabulary.values(), default=0.0) - 10
+
+    def following(word: bytes, end: int, scores: list | deque) -> tuple[float, int]:
+        """The best score of the first ``end`` bytes, from those of the prefixes before it."""
+        score, tokens = scores[-1]
+        best = (score + vocabulary.get(word[end - 1 : end], unknown), tokens - 1)
+        for start in range(max(0, end - longest), end - 1):
+            own = vocabulary.get(word[start:end])
+            if own is not None:
+                score, tokens = scores[start - end]
+                best = max(best, (score + own, tokens - 1))
+        return best
+
     result = {}
     # (log-probability, minus the number of tokens) of the current branch's prefixes.
     forward, last = [(0.0, 0)], b""
     for word in sorted(pre_tokens):
+        if len(word) > LONGEST:
+            recent = deque([(0.0, 0)], maxlen=longest)
+            for end in range(1, len(word) + 1):
+                recent.append(following(word, end, recent))
+            result[word] = -recent[-1][1]
+            continue
         shared = len(os.path.commonprefix([last, word]))
         del forward[shared + 1 :]
         for end in range(shared + 1, len(word) + 1):
-            score, tokens = forward[end - 1]
-            best = (score + vocabulary.get(word[end - 1 : end], unknown), tokens - 1)
-            for start in range(max(0, end - longest), end - 1):
-                own = vocabulary.get(word[start:end])
-                if own is not None:
-                    score, tokens = forward[start]
-                    best = max(best, (score + own, tokens - 1))
-            forward.append(best)
+            forward.append(following(word, end, forward))
         result[word] = -forward[-1][1]
         last = word
     return result
 
 
-def _pieces(pre_token: str) -> list[bytes]:
-    data = pre_token.encode("utf-8", "replace")
-    return [data[i : i + LONGEST] for i in range(0, len(data), LONGEST)]
-
-
 def token_counts(docs: DataFrame, vocabulary: dict[bytes, float]) -> DataFrame:
     """(doc_id, n_pre_tokens, n_tokens) for the whole text of every row of ``docs`` (doc_id, text).
 
@@ -86,9 +93,9 @@ def token_counts(docs: DataFrame, vocabulary: dict[bytes, float]) -> DataFrame:
                 new = {word for words in found for word in words}.difference(known)
                 if len(known) > REMEMBERED:
                     known, new = {}, {word for words in found for word in words}
-                pieces = {word: _pieces(word) for word in new}
-                counts = count_tokens(list({piece for own in pieces.values() for piece in own}), vocabulary)
-                known.update({word: sum(counts[piece] for piece in own) for word, own in pieces.items()})
+                encoded = {word: word.encode("utf-8", "replace") for word in new}
+                counts = count_tokens(list(set(encoded.values())), vocabulary)
+                known.update({word: counts[data] for word, data in encoded.items()})
                 columns = [[len(words) for words in found], [sum(map(known.__getitem__, words)) for words in found]]
                 yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, pa.int64()) for c in columns)], ["doc_id", "n_pre_tokens", "n_tokens"])
 
