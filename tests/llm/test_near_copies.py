@@ -72,3 +72,9 @@ def test_empty_table_and_rows_without_id(spark):
     got = near_copy_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(tuple(r) for r in got if r.doc_id) == [(3, 2, 3), (3, 2, 3)]
     assert [tuple(r) for r in got if r.doc_id is None] == [(None, 2, None)]
+
+
+def test_one_id_with_a_blank_and_a_full_text(spark):
+    rows = [(1, "a b c d e f", "", ""), (1, "", "", ""), (2, "a b c d e f g", "", ""), (3, None, "", "")]
+    got = near_copy_groups(spark.createDataFrame(rows, SCHEMA), min_percent=60).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 0, 1), (1, 2, 1), (2, 3, 1), (3, 0, 3)]

@@ -37,6 +37,9 @@ HELD_COUNTS = 4_000_000
 PACKED = pa.schema([("bucket", pa.int32()), ("keys", pa.list_(pa.binary())), ("counts", pa.binary()), ("about", pa.list_(pa.int64()))])
 PACKED_DDL = "bucket int, keys array<binary>, counts binary, about array<long>"
 
+# The bits of a long key's hash that its last word has a part in.
+OWN_BITS = np.uint64((1 << 40) - 1)
+
 # Keys are sorted columns: the first of 64 bits (a word's hash or number, or two numbers), then a number of 32 bits for each further word.
 Keys = list[np.ndarray]
 
@@ -46,11 +49,15 @@ def _buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _hashes(keys: Keys) -> np.ndarray:
-    """A hash per key; different for all keys of one column."""
-    result = mix(keys[0])
+    """A hash per key; different for all keys of one column.
+
+    Of longer keys, all that differ in the last word alone share the leading
+    bits, so one bucket holds everything that follows the same words.
+    """
+    before = result = mix(keys[0])
     for column in keys[1:]:
-        result = mix(result + (column.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
-    return result
+        before, result = result, mix(result + (column.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+    return before & ~OWN_BITS | result & OWN_BITS if len(keys) > 1 else result
 
 
 def _joined(words: list[np.ndarray]) -> Keys:

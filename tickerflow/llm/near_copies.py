@@ -30,13 +30,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.llm.components import components
-from tickerflow.llm.words import Words, mix, shingle_sets, text_slices
+from tickerflow.llm.files import locate
 from tickerflow.llm.tables import small_side, written
+from tickerflow.llm.words import Words, mix, shingle_sets, text_slices
+from tickerflow.session import new_work_dir
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -59,11 +62,11 @@ def _lists(sets: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64)))
 
 
-def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """How many documents have a shingle in each of the ``SKETCH_CELLS`` cells of a sketch.
+def shingle_counts(docs: DataFrame, size: int) -> DataFrame:
+    """(slice, total, counts): how many documents have a shingle in each of the ``SKETCH_CELLS`` cells of a sketch.
 
-    The tasks' sketches meet in slices, so neither a task nor the driver
-    handles more than the fixed size of one sketch.
+    The tasks' sketches meet in slices, so no task handles more than the fixed
+    size of one sketch.
     """
 
     def count(batches):
@@ -79,19 +82,40 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             for part in batch.column(1):
                 total += np.frombuffer(zstandard.decompress(part.as_py()), dtype=np.int32)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])], ["slice", "counts"])
+        columns = [pa.array([key[0].as_py()], pa.int32()), pa.array([int(total.sum())]), pa.array([total.tobytes()])]
+        yield pa.RecordBatch.from_arrays(columns, ["slice", "total", "counts"])
 
-    schema = "slice int, counts binary"
-    slices = docs.mapInArrow(count, schema).groupBy("slice").applyInArrow(add, schema).collect()
-    return np.concatenate([np.frombuffer(row.counts, dtype=np.int64) for row in sorted(slices)])
+    counted = docs.mapInArrow(count, "slice int, counts binary").groupBy("slice")
+    return counted.applyInArrow(add, "slice int, total long, counts binary")
 
 
-def rarity_levels(counts: np.ndarray) -> np.ndarray:
+def rarity_levels(counts: np.ndarray, mean: float) -> np.ndarray:
     """0 to 63 per cell of the sketch: how far its count stands out from the even share."""
-    excess = (counts - counts.mean()) / np.sqrt(counts.mean() + 1)
+    excess = (counts - mean) / np.sqrt(mean + 1)
     return np.minimum(4 * np.log2(np.maximum(excess, 1)), 63).astype(np.uint8)
 
 
+def _save_levels(docs: DataFrame, size: int) -> str:
+    """Writes every cell's rarity level to the shared folder, a byte each; returns the table's path."""
+    counts = written(shingle_counts(docs, size), "shingle-counts")
+    mean = (counts.agg(F.sum("total")).first()[0] or 0) / SKETCH_CELLS
+
+    def level(batches):
+        for batch in batches:
+            levels = [rarity_levels(np.frombuffer(part.as_py(), dtype=np.int64), mean).tobytes() for part in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(levels, pa.binary())], ["slice", "levels"])
+
+    path = new_work_dir(docs.sparkSession, "rarity")
+    counts.select("slice", "counts").mapInArrow(level, "slice int, levels binary").write.parquet(path)
+    return path
+
+
+def _read_levels(path: str) -> np.ndarray:
+    system, place = locate(path)
+    rows = pq.read_table(place, filesystem=system).sort_by("slice")
+    return np.frombuffer(b"".join(rows["levels"].to_pylist()), dtype=np.uint8)
+
+
 def _by_rarity(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """Values that sort rare shingles before common ones, the same in every document."""
     level = levels[(shingles & np.uint64(SKETCH_CELLS - 1)).astype(np.int64)].astype(np.uint64)
@@ -103,10 +127,11 @@ def _must_share(n_shingles, percent: int):
     return 1 + n_shingles * percent // 3200
 
 
-def _described(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
+def _described(docs: DataFrame, size: int, percent: int, levels_path: str) -> DataFrame:
     """Per row its set's size and signature, and the rare shingles one of which any linked set shares."""
 
     def describe(batches):
+        levels = _read_levels(levels_path)
         for ids, sets in _sets(batches, size):
             lengths = np.array([len(s) for s in sets], dtype=np.int64)
             marks = [(s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)) for s in sets]
@@ -252,7 +277,10 @@ def _links(docs: DataFrame, first: DataFrame, size: int, percent: int, limit: in
     def join_region(table: pa.Table) -> pa.Table:
         # A doc_id given to two texts stands for both.
         sets = [s for _, data, offsets in text_slices(table["text"]) for s in shingle_sets(Words(data, offsets), size)]
-        found = spanning_links(table["doc_id"].to_numpy(), sets, table["known"].to_numpy(), percent)
+        # Of a doc_id with several texts, blank ones link to nothing.
+        full = np.array([len(s) > 0 for s in sets])
+        ids, known = table["doc_id"].to_numpy()[full], table["known"].to_numpy()[full]
+        found = spanning_links(ids, [s for s in sets if len(s)], known, percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     # The texts go to the regions: they take less room than their shingles.
@@ -281,8 +309,8 @@ def near_copy_groups(
     Repeated rows are all returned.  Other columns of ``docs`` are not used.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    levels = rarity_levels(shingle_counts(docs, shingle_words))
-    described = written(_described(docs, shingle_words, min_percent, levels), "described")
+    levels_path = _save_levels(docs, shingle_words)
+    described = written(_described(docs, shingle_words, min_percent, levels_path), "described")
     named = described.where("doc_id is not null")
     marks = ["mark_a", "mark_b"]
     classes = named.where("n_shingles > 0").groupBy(marks).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
