@@ -10,6 +10,7 @@ from tickerflow.llm.benchmark_leaks import leaked_items
 from tickerflow.llm.dialogues import points_of_view
 from tickerflow.llm.language import learn_profiles, predict_language
 from tickerflow.llm.language_model import score_texts, train
+from tickerflow.llm.main_text import extract_main_text
 from tickerflow.llm.mixing import training_stream
 from tickerflow.llm.near_copies import near_copy_groups
 from tickerflow.llm.quality import judge_quality
@@ -81,3 +82,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens every document has under the byte-level vocabulary in TOKENIZER_DIR."""
     return token_counts(load_table(spark, data_dir, "documents"), read_vocabulary())
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts and other page furniture."""
+    return extract_main_text(load_table(spark, data_dir, "pages"))
