@@ -54,6 +54,7 @@ def test_matches_a_plain_tree(spark, monkeypatch, block_levels):
     rows = [(i * 7 % 101, f"s{i % 2}", "en", i, f"text {i}\né", "x", "y") for i in range(60)]
     rows += [(200 + i, "one" if i else None, None, None, None if i else "", "x", "y") for i in range(2)]
     rows += [(300, "É", "de", 1, "a" * 100_000, "x", "y"), (301, "", "de", 1, "b", "x", "y")]
+    rows += [(400 + i, f"of {size}", "en", i, "t", "x", "y") for size in range(2, 12) for i in range(size)]
     # Repeated rows, one id with two texts, and rows without id.
     rows += [rows[3], rows[4][:4] + ("other", "x", "y"), (None, "s1", "en", 1, "c", "x", "y"), (None, "s1", "en", 1, "c", "x", "y")]
     found = manifest(spark.createDataFrame(rows, SCHEMA).repartition(5), keep=("text", "place"))

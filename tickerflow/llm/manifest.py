@@ -53,8 +53,8 @@ class OpenTree:
 
     def close(self) -> str:
         """Ends every open run, however short, and returns the root."""
-        for level, run in enumerate(self.runs[:-1]):
-            if run:
+        for level in range(len(self.runs) - 1):
+            if self.runs[level]:
                 self._end_run(level)
         return self.runs[-1][0][0]
 
