@@ -142,3 +142,9 @@ def test_sorted_export_keeps_ranking_order_across_part_files(spark):
     present = [v for v in values if v is not None]
     assert present == sorted(present, reverse=True)
     assert all(v is None for v in values[len(present):])
+
+
+def test_byte_order_mark_counts_only_where_a_file_starts(spark):
+    # Made-up lines: the mark in the second line is part of its text.
+    lines = spark.createDataFrame([(1, "\ufeff7,AAA"), (2, "\ufeff8,BBB")], "line_no long, line string")
+    assert [r.transid for r in bar_files.parse_bar_lines(lines, keep=("line_no",)).orderBy("line_no").collect()] == ["7", "\ufeff8"]

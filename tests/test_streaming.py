@@ -183,6 +183,24 @@ def test_restart_after_a_stop(spark, name, stopped, tmp_path, monkeypatch):
     assert_same_rows(got.collect(), _expected(spark, name).select(*got.columns).collect())
 
 
+@pytest.mark.parametrize("name", sorted(RUNS))
+def test_delivery_that_lands_while_a_run_starts(spark, name, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _land(str(landing), LANDINGS[0], 0)
+    real, late = deliveries.register_deliveries, iter(enumerate(LANDINGS[1:], 1))
+
+    def register(*args):
+        real(*args)
+        for n, rows in late:
+            _land(str(landing), rows, n)
+
+    monkeypatch.setattr(deliveries, "register_deliveries", register)
+    RUNS[name](spark, str(landing), str(tmp_path))
+    got = RUNS[name](spark, str(landing), str(tmp_path))
+    assert_same_rows(got.collect(), _expected(spark, name).select(*got.columns).collect())
+
+
 def test_table_may_be_a_folder_or_a_file(spark, tmp_path):
     (tmp_path / "one").mkdir()
     _land(str(tmp_path / "one"), LANDINGS[0] + LANDINGS[2], 0)

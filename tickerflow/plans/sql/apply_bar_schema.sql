@@ -7,7 +7,7 @@ WITH chosen AS (
   SELECT l.* FROM bar_lines l JOIN chosen c ON l.file_name = c.file_name AND l.delivery_id = c.delivery_id
 ), fields AS (
   SELECT file_name, line_no,
-         string_split(regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', ''), ',') AS f
+         string_split(regexp_replace(regexp_replace(line, '\r$', ''), CASE WHEN line_no = 1 THEN '^\x{FEFF}' ELSE '^$' END, ''), ',') AS f
   FROM picked WHERE line <> '' AND line <> chr(13)
 ), parsed AS (
   SELECT file_name, line_no,

@@ -18,7 +18,7 @@ from tickerflow.functions.columns import decimal_or_null, is_bad_number
 from tickerflow.operators.joins import join_small
 from tickerflow.sources.schema import BAR_COLUMNS, NUMBER_COLUMNS
 
-# A trailing carriage return and a leading byte-order mark are not data.
+# A trailing carriage return and a file's leading byte-order mark are not data.
 _TRAILING_CR = "\r\\z"
 _LEADING_BOM = "\\A\\x{FEFF}"
 
@@ -59,15 +59,20 @@ def is_empty_line(line: str | Column = "line") -> Column:
     return (c == "") | (c == "\r")
 
 
-def clean_line(line: str | Column = "line") -> Column:
-    """The line without a trailing carriage return and a leading byte-order mark."""
+def clean_line(line: str | Column = "line", starts_file: Column | None = None) -> Column:
+    """The line without a trailing carriage return and a leading byte-order mark.
+
+    With ``starts_file`` given, only lines for which it holds lose the mark.
+    """
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(F.regexp_replace(c, _TRAILING_CR, ""), _LEADING_BOM, "")
+    c = F.regexp_replace(c, _TRAILING_CR, "")
+    unmarked = F.regexp_replace(c, _LEADING_BOM, "")
+    return unmarked if starts_file is None else F.when(starts_file, unmarked).otherwise(c)
 
 
-def line_fields(line: str | Column = "line", sep: str = ",") -> Column:
+def line_fields(line: str | Column = "line", sep: str = ",", starts_file: Column | None = None) -> Column:
     """All fields of a cleaned line split at every ``sep``, trailing empty fields kept."""
-    return F.split(clean_line(line), re.escape(sep), -1)
+    return F.split(clean_line(line, starts_file), re.escape(sep), -1)
 
 
 def positional_text(
@@ -75,10 +80,12 @@ def positional_text(
 ) -> DataFrame:
     """All-text positional read: ``col0 .. col{n-1}``; empty or missing fields are null.
 
-    Empty lines (or only a carriage return) are dropped.  ``keep`` names
+    Empty lines (or only a carriage return) are dropped.  A byte-order mark is
+    removed where a file starts, if ``line_no`` tells where.  ``keep`` names
     columns of ``lines`` carried along, e.g. ``file_name`` and ``line_no``.
     """
-    rows = lines.where(~is_empty_line("line")).select(*keep, line_fields("line", sep).alias("_f"))
+    starts_file = F.col("line_no") == 1 if "line_no" in lines.columns else None
+    rows = lines.where(~is_empty_line("line")).select(*keep, line_fields("line", sep, starts_file).alias("_f"))
     fields = [F.nullif(F.get(F.col("_f"), i), F.lit("")).alias(f"col{i}") for i in range(n_columns)]
     return rows.select(*keep, *fields)
 

@@ -5,8 +5,9 @@ checkpoint records which of them each micro-batch took.  A file name is loaded
 from its first delivery (earliest landed_at, then smallest id) and never again.
 
 Which delivery that is gets settled before a run's first batch, from everything
-that has landed, and is kept in ``<state>/registry``.  Batches then only keep
-the lines of registered deliveries.  So it doesn't matter how a delivery's
+that has landed, and is kept in ``<state>/registry``.  A batch with names that
+landed since settles those first.  Batches then only keep the lines of
+registered deliveries.  So it doesn't matter how a delivery's
 lines are spread over files and batches, or in which order those come.
 Every write is an attempt in a folder of its own (see ``attempts``), so a run
 that stops anywhere is taken up by the next one.
@@ -65,7 +66,12 @@ def run_deliveries(
     register_deliveries(spark, source, state_dir, glob)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        chosen = read_finished(spark, f"{state_dir}/registry", REGISTRY_DDL).drop("batch_id")
+        registered = lambda: read_finished(spark, f"{state_dir}/registry", REGISTRY_DDL).drop("batch_id")
+        chosen = registered()
+        if not batch.select("file_name").join(chosen, "file_name", "left_anti").isEmpty():
+            # Landed after the last look, yet before the stream listed its files.
+            register_deliveries(spark, source, state_dir, glob)
+            chosen = registered()
         handle(join_small(batch, chosen, ["file_name", "delivery_id"], "left_semi"), batch_id)
 
     reader = spark.readStream.schema(BAR_LINES_SCHEMA)
