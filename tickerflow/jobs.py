@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerflow.plans import (
     averages,
     checks,
+    contracts,
     coverage,
     desk,
     exports,
     liquidity,
+    lots,
     model,
     quality,
     ranges,
@@ -24,6 +26,8 @@ from tickerflow.plans import (
     repairs,
     returns,
     signals,
+    suggestions,
+    volumes,
 )
 from tickerflow.session import new_work_dir
 from tickerflow.sources import bar_files, catalog, ingest
@@ -36,7 +40,7 @@ from tickerflow.sources.tables import (
     load_watchlists,
     table_path,
 )
-from tickerflow.streaming import deliveries, rollup
+from tickerflow.streaming import deliveries, rollup, silence
 from tickerflow.streaming import signals as stream_signals
 
 # Symbol of the index future that the desk inspects most.
@@ -394,3 +398,30 @@ def desk_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "briefing")
     return desk.client_briefing(spark, read_bar_lines(spark, data_dir), load_watchlists(spark, data_dir), folder)
+
+
+def contract_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contracts.contract_series(clean_bars(spark, data_dir))
+
+
+def lot_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lots.lot_profit(load_fills(spark, data_dir), new_work_dir(spark, "lot_profit"))
+
+
+def volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keeps a summary per ticker and day in a table and makes the months from it."""
+    path = f"{new_work_dir(spark, 'volumes')}/daily_sketches"
+    volumes.daily_volume_sketches(load_bars(spark, data_dir)).write.parquet(path)
+    return volumes.monthly_volume_quantiles(spark.read.parquet(path))
+
+
+def ticker_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suggestions.ticker_suggestions(load_watchlists(spark, data_dir), load_bars(spark, data_dir))
+
+
+def feed_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watches the whole feed, then restarts on the same checkpoint, which changes nothing."""
+    base = new_work_dir(spark, "silence")
+    source, glob = deliveries.landing_source(spark, table_path(data_dir, "minute_bars"))
+    silence.feed_silence_alerts(spark, source, base, glob)
+    return silence.feed_silence_alerts(spark, source, base, glob)
