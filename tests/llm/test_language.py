@@ -32,7 +32,7 @@ def decode(code):
 
 
 def test_gram_counts():
-    text = "The cat, the ÉTÉ 42 a\n-\U00020400x!"
+    text = "The cat, the ÉTÉ 42 a\n-\U00020400x!\U0001f600\U00010400b\U0001f600"
     grams, counts = gram_counts(text)
     got = Counter()
     for gram, n in zip(grams.tolist(), counts.tolist()):
@@ -59,3 +59,9 @@ def test_odd_rows(spark):
     assert sorted(got, key=str) == sorted([(1, "es"), (1, "es"), (2, "und"), (3, "und"), (None, "en")], key=str)
     assert {r.lang_pred for r in predict_language(docs, {}).collect()} == {"und"}
     assert learn_profiles(docs.limit(0)) == {}
+
+
+def test_a_text_of_emoji_has_no_language(spark):
+    docs = spark.createDataFrame([(1, "one two three", "en"), (2, "\U0001f600 \U0001f680\U0001f680", "en")], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in predict_language(docs, learn_profiles(docs)).collect()}
+    assert got == {1: "en", 2: "und"}

@@ -23,15 +23,18 @@ UNKNOWN = "und"
 EDGE = 1
 
 
+def _letter(point: int) -> int:
+    """The lower-case code of a code point; ``EDGE`` for anything but a letter."""
+    char = chr(point)
+    if not char.isalpha():
+        return EDGE
+    lower = char.lower()
+    return ord(lower) if len(lower) == 1 else point
+
+
 def _letters() -> np.ndarray:
-    """Lower-case code per code point of the first plane; ``EDGE`` for anything but a letter."""
-    codes = np.full(1 << 16, EDGE, dtype=np.uint32)
-    for point in range(1 << 16):
-        char = chr(point)
-        if char.isalpha():
-            lower = char.lower()
-            codes[point] = ord(lower) if len(lower) == 1 else point
-    return codes
+    """The code of every code point of the first plane."""
+    return np.fromiter(map(_letter, range(1 << 16)), dtype=np.uint32, count=1 << 16)
 
 
 _CODES: np.ndarray | None = None
@@ -43,8 +46,11 @@ def _letter_codes(text: str) -> np.ndarray:
     if _CODES is None:
         _CODES = _letters()
     points = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
-    # Letters beyond the first plane keep their own code.
-    codes = np.where(points < 1 << 16, _CODES[np.minimum(points, 0xFFFF)], points)
+    codes = _CODES[np.minimum(points, 0xFFFF)]
+    beyond = np.flatnonzero(points >= 1 << 16)
+    if len(beyond):
+        distinct, where = np.unique(points[beyond], return_inverse=True)
+        codes[beyond] = np.array([_letter(point) for point in distinct.tolist()], dtype=np.uint32)[where]
     codes = np.concatenate([[EDGE], codes, [EDGE]]).astype(np.uint64)
     keep = np.ones(len(codes), dtype=bool)
     keep[1:] = (codes[1:] != EDGE) | (codes[:-1] != EDGE)
