@@ -17,6 +17,7 @@ from tickerflow.plans import (
     coverage,
     desk,
     exports,
+    history,
     liquidity,
     lots,
     model,
@@ -425,3 +426,11 @@ def feed_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     source, glob = deliveries.landing_source(spark, table_path(data_dir, "minute_bars"))
     silence.feed_silence_alerts(spark, source, base, glob)
     return silence.feed_silence_alerts(spark, source, base, glob)
+
+
+def range_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.range_regimes(load_bars(spark, data_dir))
+
+
+def similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.similar_days(load_bars(spark, data_dir), load_calendar(spark, data_dir))

@@ -9,7 +9,7 @@ sale that end at or after its own end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.operators.joins import reliable_copy
@@ -46,10 +46,6 @@ def numbered_shares(fills: DataFrame) -> DataFrame:
     return numbered.select("ticker", "side", "fill_id", "datetrans", "actual_price", (upto - F.col("shares")).alias("since"), upto.alias("upto"))
 
 
-def _following(value: str, within: Column, later: Column) -> Column:
-    return F.coalesce(within, later).alias(value)
-
-
 def matched_lots(numbered: DataFrame, block_shares: int = BLOCK_SHARES) -> DataFrame:
     """One row per pair of a purchase and a sale with shares in common."""
     fill = F.struct("fill_id", "datetrans", "actual_price")
@@ -73,8 +69,8 @@ def matched_lots(numbered: DataFrame, block_shares: int = BLOCK_SHARES) -> DataF
     pieces = ends.join(blocks, ["ticker", "block"]).select(
         "ticker",
         (F.col("upto") - F.coalesce(F.lag("upto").over(in_block.orderBy("upto")), "before")).cast("double").alias("quantity"),
-        _following("buy", F.last("buy", ignorenulls=True).over(down), F.col("later_buy")),
-        _following("sell", F.last("sell", ignorenulls=True).over(down), F.col("later_sell")),
+        F.coalesce(F.last("buy", ignorenulls=True).over(down), "later_buy").alias("buy"),
+        F.coalesce(F.last("sell", ignorenulls=True).over(down), "later_sell").alias("sell"),
     )
     # Beyond the last share of the smaller side there is nothing to match.
     return pieces.where("buy is not null and sell is not null").select(
