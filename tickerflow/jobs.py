@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.plans import (
     averages,
+    baskets,
     checks,
     contracts,
     coverage,
@@ -21,6 +22,7 @@ from tickerflow.plans import (
     liquidity,
     lots,
     model,
+    moves,
     quality,
     ranges,
     rankings,
@@ -434,3 +436,19 @@ def range_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.similar_days(load_bars(spark, data_dir), load_calendar(spark, data_dir))
+
+
+def walk_forward_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.walk_forward_windows(load_bars(spark, data_dir))
+
+
+def co_moving_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return moves.co_moving_tickers(load_bars(spark, data_dir))
+
+
+def basket_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.basket_history(load_watchlists(spark, data_dir), load_bars(spark, data_dir), load_calendar(spark, data_dir))
+
+
+def execution_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return liquidity.execution_costs(load_fills(spark, data_dir), load_bars(spark, data_dir))

@@ -80,13 +80,13 @@ def missing_trading_days(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     numbered = reliable_copy(dates.withColumn("upto", F.sum("is_open").over(Window.orderBy("datetrans"))))
     following = Window.partitionBy("ticker").orderBy("datetrans")
-    located = days.join(F.broadcast(numbered), "datetrans").withColumn(
+    located = join_small(days, numbered, ["datetrans"]).withColumn(
         "next", F.lead(F.col("upto") - F.col("is_open")).over(following)
     )
     gaps = located.where(F.col("next") > F.col("upto")).select(
         "ticker", F.explode(F.sequence(F.col("upto") + 1, F.col("next"))).alias("upto")
     )
-    return gaps.join(F.broadcast(numbered.where("is_open = 1")), "upto").select("ticker", "datetrans")
+    return join_small(gaps, numbered.where("is_open = 1"), ["upto"]).select("ticker", "datetrans")
 
 
 def ticker_rollup(bars: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A ticker's own past: calm and restless periods, and earlier days that went like the latest.
+"""A ticker's own past: calm and restless periods, days that went like the latest, and rules chosen in hindsight.
 
 Bars are reduced to days or minutes first, so a task holds no more than one
 ticker's trading days.
@@ -11,8 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.functions.columns import DEFAULT_TOLERANCE
 from tickerflow.operators.joins import join_small
 from tickerflow.operators.rollups import daily
+from tickerflow.plans.averages import daily_means
 
 # Totals that differ by less than this share count as equal.
 TIE = 1e-9
@@ -117,3 +119,54 @@ def similar_days(bars: DataFrame, calendar: DataFrame, k: int = 10) -> DataFrame
     prices = join_small(priced.select("ticker", "datetrans", minute.alias("minute"), "closeprice"), open_days, ["datetrans"], "left_semi")
     minutes = prices.groupBy("ticker", "datetrans", "minute").agg(F.avg("closeprice").alias("price"))
     return minutes.groupBy("ticker").applyInArrow(compare, "ticker string, datetrans string, similar_date string, rank int, distance double")
+
+
+def held_by_rule(prices: np.ndarray, longest: int) -> np.ndarray:
+    """Whether a moving-average rule holds the ticker after each day; a column per window of 1 to ``longest`` days.
+
+    It does while the latest signal says that the price is above its average.
+    A day without a price is NaN: it gives no signal and counts in no average.
+    """
+    padded = np.concatenate([np.full(longest - 1, np.nan), prices])
+    recent = np.lib.stride_tricks.sliding_window_view(padded, longest)[:, ::-1]
+    counts = np.maximum(np.cumsum(~np.isnan(recent), axis=1), 1)
+    gaps = prices[:, None] - np.cumsum(np.nan_to_num(recent), axis=1) / counts
+    signals = np.where(np.abs(gaps) > DEFAULT_TOLERANCE * np.abs(prices)[:, None], np.sign(gaps), 0)
+    latest = np.maximum.accumulate(np.where(signals != 0, np.arange(len(prices))[:, None], 0), axis=0)
+    return np.take_along_axis(signals, latest, axis=0) > 0
+
+
+def walk_forward_windows(bars: DataFrame, shortest: int = 2, longest: int = 60) -> DataFrame:
+    """Per ticker and month, the moving-average window that had earned most before, and what it earned then.
+
+    All windows of ``shortest`` to ``longest`` days are tried on the months
+    before; of equally good ones the shortest wins.  Growth is a factor, at no
+    cost per trade; ``hold_growth`` is that of simply holding the ticker.
+    """
+
+    def walk(table: pa.Table) -> pa.Table:
+        table = table.sort_by("datetrans")
+        prices = table["daily_avg_close"].to_numpy()
+        priced = np.flatnonzero(prices > 0)
+        if len(priced) < 2:
+            return pa.Table.from_pylist([], schema=found)
+        steps = (prices[priced[1:]] / prices[priced[:-1]])[:, None]
+        held = held_by_rule(prices, longest)[priced[:-1], shortest - 1 :]
+        months = np.array([date[:6] for date in table["datetrans"].to_pylist()])[priced[1:]]
+        names, firsts = np.unique(months, return_index=True)
+        earned = np.multiply.reduceat(np.where(held, steps, 1.0), firsts, axis=0)
+        holding = np.multiply.reduceat(steps[:, 0], firsts)
+        past = np.cumprod(earned, axis=0)
+        rows = []
+        for i in range(1, len(names)):
+            best = int(np.argmax(past[i - 1] >= past[i - 1].max() * (1 - TIE)))
+            rows.append((table["ticker"][0].as_py(), str(names[i]), shortest + best, past[i - 1, best], earned[i, best], holding[i]))
+        return pa.Table.from_pylist([dict(zip(found.names, row)) for row in rows], schema=found)
+
+    found = pa.schema(
+        [("ticker", pa.string()), ("month", pa.string()), ("window_days", pa.int32())]
+        + [(name, pa.float64()) for name in ("past_growth", "rule_growth", "hold_growth")]
+    )
+    days = daily_means(bars).select("ticker", "datetrans", "daily_avg_close")
+    schema = "ticker string, month string, window_days int, past_growth double, rule_growth double, hold_growth double"
+    return days.groupBy("ticker").applyInArrow(walk, schema)

@@ -1,8 +1,8 @@
-"""Liquidity of bars and signals, and slippage of the desk's fills."""
+"""Liquidity of bars and signals, and slippage and costs of the desk's fills."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.columns import DEFAULT_TOLERANCE
@@ -103,3 +103,46 @@ def fill_liquidity(fills: DataFrame, bars: DataFrame) -> DataFrame:
         "bar_liquidity",
         (F.col("bar_liquidity") >= F.col("order_value")).alias("is_liquid"),
     )
+
+
+def _seconds(time: str) -> Column:
+    """Seconds since midnight of a valid HH:mm:ss text, else null."""
+    hours, minutes, seconds = (F.substring(time, first, 2).try_cast("int") for first in (1, 4, 7))
+    return F.when(F.col(time).rlike(r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"), hours * 3600 + minutes * 60 + seconds)
+
+
+def execution_costs(fills: DataFrame, bars: DataFrame, minutes_after: int = 10) -> DataFrame:
+    """Per fill the market price just before its minute and after it, and what they say of the deal.
+
+    ``entry_cost`` is what the fill cost over the price before, ``later_gain``
+    what it had gained by the latest price within ``minutes_after`` minutes; both
+    count a price's rise against sells.  Bars are cut to the ticker-days with
+    fills, and minutes are looked up once however many fills they have.
+    """
+    day = ["ticker", "datetrans"]
+    orders = distinct_fills(fills).withColumn("minute", F.concat(F.substring("timetrans", 1, 5), F.lit(":00")))
+    orders = orders.withColumn("at", F.when(_seconds("timetrans").isNotNull(), _seconds("minute")))
+    asked = orders.where("at is not null").select(*day, "at").distinct()
+    priced = join_small(bars.where("closeprice is not null"), asked.select(*day).distinct(), day, "left_semi")
+    prices = priced.select(*day, _seconds("timetrans").alias("at"), "closeprice").where("at is not null").groupBy(*day, "at").agg(F.avg("closeprice").alias("price"))
+    # A ticker-day has at most one row per second for prices and one per minute asked for.
+    by_time = Window.partitionBy(*day).orderBy("at")
+    latest = F.last("price", ignorenulls=True)
+    around = (
+        prices.withColumn("asked", F.lit(False))
+        .unionByName(asked.withColumn("price", F.lit(None).cast("double")).withColumn("asked", F.lit(True)))
+        .withColumn("before_price", latest.over(by_time.rangeBetween(Window.unboundedPreceding, -1)))
+        .withColumn("after_price", latest.over(by_time.rangeBetween(1, 60 * minutes_after)))
+        .where("asked")
+        .select(*day, "at", "before_price", "after_price")
+    )
+    side = F.lower("side")
+    signed = F.when(side == "buy", F.col("quantity")).when(side == "sell", -F.col("quantity"))
+    return orders.join(around, [*day, "at"], "left").select(
+        "fill_id",
+        "ticker",
+        "before_price",
+        "after_price",
+        (signed * (F.col("actual_price") - F.col("before_price"))).alias("entry_cost"),
+        (signed * (F.col("after_price") - F.col("actual_price"))).alias("later_gain"),
+    )
