@@ -56,3 +56,10 @@ def test_leaks_match_a_search_of_all_pairs(spark):
     assert len(expected) > 30
     assert leaked_items(docs_table, benchmark.limit(0)).collect() == []
     assert leaked_items(docs_table.limit(0), benchmark).collect() == []
+
+
+def test_short_items_match_as_whole_words(spark):
+    items = [(1, "Is ice cold?"), (2, "cat"), (3, "水是什么"), (4, " \n"), (5, "x" * 15)]
+    docs = [(1, "Tell me: is  ICE cold? Yes"), (2, "concatenate, cats"), (3, "The cat."), (4, "请问水是什么做的"), (5, "cat"), (6, "x" * 16), (7, "bobcat cat")]
+    got = leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(r) for r in got.collect()} == {(1, 1, 0), (3, 2, 0), (4, 3, 0), (5, 2, 0), (7, 2, 0)}

@@ -8,6 +8,7 @@ edits the whole item needs there.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -21,6 +22,8 @@ from tickerflow.session import new_work_dir
 PIECE_CHARS = 16
 # Characters of benchmark items that tasks hold at a time; a larger benchmark takes several passes.
 BLOCK_CHARS = 4_000_000
+# Thai, Lao, Burmese, Khmer, kana and Han are written without blanks between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def normalised(text: str | None) -> str:
@@ -29,12 +32,18 @@ def normalised(text: str | None) -> str:
 
 
 def pieces(item: str, piece_chars: int) -> list[tuple[int, str]]:
-    """Cuts an item into as many (offset, piece) as hold ``piece_chars`` characters, of even length."""
-    count = len(item) // piece_chars
+    """Cuts an item into as many (offset, piece) as hold ``piece_chars`` characters, of even length; a short one stays whole."""
+    count = max(1, len(item) // piece_chars)
     ends = [len(item) * i // count for i in range(count + 1)]
     return [(a, item[a:b]) for a, b in zip(ends, ends[1:])]
 
 
+def within_word(text: str, at: int) -> bool:
+    """Whether the place before character ``at`` lies inside a word."""
+    around = text[max(0, at - 1) : at + 1]
+    return 0 < at < len(text) and around.isalnum() and not UNSPACED.search(around)
+
+
 class Pattern:
     """An item, ready for approximate search."""
 
@@ -72,6 +81,7 @@ class Index:
             self.ids.setdefault(item, set()).add(item_id)
         self.items = list(self.ids)
         self.patterns = [Pattern(item) for item in self.items]
+        self.short = [len(item) < piece_chars for item in self.items]
         self.budgets = []
         found: dict[str, list[tuple[int, int]]] = {}
         for number, item in enumerate(self.items):
@@ -89,6 +99,8 @@ class Index:
         starts: dict[int, set[int]] = {}
         for end, places in self.automaton.iter(text):
             for number, offset in places:
+                if self.short[number] and (within_word(text, end + 1 - offset) or within_word(text, end + 1)):
+                    continue
                 starts.setdefault(number, set()).add(end + 1 - offset)
         for number, found in starts.items():
             item, budget = self.items[number], self.budgets[number]
@@ -107,11 +119,11 @@ class Index:
                     yield item_id, best
 
 
-def _blocks(benchmark: DataFrame, piece_chars: int, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator():
         item = normalised(row.text)
-        if row.item_id is None or len(item) < piece_chars:
+        if row.item_id is None or not item:
             continue
         block.append((row.item_id, item))
         size += len(item)
@@ -129,16 +141,17 @@ def leaked_items(
 
     Texts are compared in lower case and with single blanks.  An item of n
     characters may differ by ``n // piece_chars - 1`` edits; ``edits`` is the
-    least number found.  Items under ``piece_chars`` characters say too little
-    to count as leaked, and rows without item_id, doc_id or text match nothing.
-    Repeated rows give repeated results.
+    least number found.  Items under ``piece_chars`` characters must occur
+    unchanged and as whole words; in scripts without blanks they may stand
+    anywhere.  Rows without item_id, doc_id or text, and blank items, match
+    nothing.  Repeated rows give repeated results.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).dropna()
     schema = "doc_id long, item_id long, edits long"
     folder = new_work_dir(spark, "leaks")
     spark.createDataFrame([], schema).write.parquet(folder)
-    for block in _blocks(benchmark, piece_chars, block_chars):
+    for block in _blocks(benchmark, block_chars):
 
         def search(batches, block=block):
             index = Index(block, piece_chars)
