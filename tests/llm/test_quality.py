@@ -7,8 +7,9 @@ import re
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
-from tickerflow.llm.quality import FEATURES, judge_quality, kept_by, learn_rules, text_statistics
+from tickerflow.llm.quality import FEATURES, _first_by_hash, judge_quality, kept_by, learn_rules, text_statistics
 
 
 def expected(text):
@@ -76,3 +77,11 @@ def test_verdicts(spark):
 
 def test_no_rules_keep_everything(spark):
     assert spark.range(2).select(kept_by([]).alias("kept")).distinct().collect()[0].kept
+
+
+def test_sample_is_the_first_rows_by_hash(spark):
+    rows = spark.range(5000).selectExpr("id as doc_id", "0 as quality")
+    want = [r.doc_id for r in rows.orderBy(F.xxhash64("doc_id")).limit(400).collect()]
+    assert [r.doc_id for r in _first_by_hash(rows, 400).collect()] == want
+    same_id = rows.selectExpr("7L as doc_id", "quality")
+    assert _first_by_hash(same_id, 400).count() == 400

@@ -210,6 +210,20 @@ def kept_by(rules: list[Rule]) -> Column:
     return F.lit(True) if verdict is None else verdict.otherwise(True)
 
 
+def _first_by_hash(labelled: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows of ``labelled`` in the order of their ids' hashes.
+
+    Hashes are spread evenly, so most rows beyond ``n`` are left out before
+    sorting and a task sends on its share only, however large the table.
+    """
+    order = F.xxhash64("doc_id")
+    rows = labelled.count()
+    if rows > 2 * n:
+        near = labelled.where(order < int(-(2**63) + 2**64 * (2 * n / rows)))
+        labelled = near if near.count() >= n else labelled
+    return labelled.orderBy(order, "doc_id", "quality").limit(n)
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """Text statistics and the verdict for every row of ``docs`` (doc_id, text).
 
@@ -230,11 +244,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     )
     stats = stats.withColumn("base_failed", base_failed)
     usable = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").dropna().distinct()
+    labelled = stats.where("not base_failed").join(usable, "doc_id").select("doc_id", "quality", *FEATURES)
     sample = (
-        stats.where("not base_failed")
-        .join(usable, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
-        .limit(max_labelled)
+        _first_by_hash(written(labelled, "labelled"), max_labelled)
         .select(*FEATURES, (F.col("quality") == 0).alias("bad"))
         .toPandas()
     )
