@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm.benchmark_leaks import leaked_items
+from tickerflow.llm.benchmark_leaks import PIECE_CHARS, leaked_items
 from tickerflow.llm.mixing import training_stream
 from tickerflow.llm.near_copies import near_copy_groups
 from tickerflow.llm.quality import judge_quality
@@ -59,8 +59,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item, with all rows of their id."""
-    leaks = leaked_items(docs, load_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
+    """Drops documents that hold a benchmark item, with all rows of their id.
+
+    Items shorter than a piece of the search drop nothing, as clean texts hold them by chance.
+    """
+    items = load_table(spark, data_dir, "benchmark").where(F.length(F.trim("text")) >= PIECE_CHARS)
+    leaks = leaked_items(docs, items).select("doc_id").distinct()
     return docs.join(small_side(leaks, "leaking"), "doc_id", "left_anti").select(docs.columns)
 
 
