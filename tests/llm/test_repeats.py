@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from tickerflow.llm import repeats
-from tickerflow.llm.repeats import without_repeats
+from tickerflow.llm.repeats import multikey_order, without_repeats
 
 
 def brute_force(rows):
@@ -42,9 +43,21 @@ def made_up_documents():
     return [*rows, rows[-1], (3, shared[5]), (2, text(3000))]
 
 
-@pytest.mark.parametrize("bucket", [800_000, 40])
-def test_removed_ranges_match_brute_force(spark, monkeypatch, bucket):
+def test_multikey_order(monkeypatch):
+    monkeypatch.setattr(repeats, "SMALL_SORT", 3)
+    rng = np.random.default_rng(5)
+    columns = [rng.integers(0, top, 2_000).astype("u8") for top in (3, 2**40, 2)]
+    columns[1][:900] = 7
+    order = multikey_order(columns)
+    assert sorted(order) == list(range(2_000))
+    assert [tuple(c[i] for c in columns) for i in order] == sorted(zip(*columns))
+    assert not len(multikey_order([column[:0] for column in columns]))
+
+
+@pytest.mark.parametrize("bucket, piece", [(800_000, 8_000_000), (40, 8_000_000), (40, 70)])
+def test_removed_ranges_match_brute_force(spark, monkeypatch, bucket, piece):
     monkeypatch.setattr(repeats, "BUCKET_SUFFIXES", bucket)
+    monkeypatch.setattr(repeats, "PIECE_BYTES", piece)
     rows = made_up_documents()
     docs = spark.createDataFrame([(d, t, 1, "k") for d, t in rows], "doc_id long, text string, n_bytes int, kept string")
     got = without_repeats(docs.repartition(4)).collect()
@@ -52,5 +65,17 @@ def test_removed_ranges_match_brute_force(spark, monkeypatch, bucket):
     assert {tuple(r.rest) for r in got} == {(1, "k")}
 
 
+def test_passage_shared_by_most_documents(spark, monkeypatch):
+    """Its suffixes fill several buckets, and what stands beside it differs in every document."""
+    monkeypatch.setattr(repeats, "BUCKET_SUFFIXES", 30)
+    monkeypatch.setattr(repeats, "HELD_WINDOWS", 200)
+    rng = random.Random(3)
+    own = lambda: "".join(rng.choice("abcdefgh ") for _ in range(rng.randrange(40, 90)))
+    passage = own() + own()
+    rows = [(i, own() + (passage if i % 4 else "") + own()) for i in range(200)]
+    got = without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got), key=str) == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -11,10 +11,12 @@ offsets, so no repeat is missed, and about one suffix in 17 is left.
    task are settled on the spot, so a passage with millions of copies leaves a
    record or two per task.
 2. Splitters sampled from the suffixes range-partition the others by their
-   leading bytes.  Each bucket sorts its suffixes by leading bytes, next bytes,
-   run and document, and compares neighbours: equal runs are repeats.
+   leading bytes, and by run where many suffixes lead alike.  Each bucket sorts
+   its suffixes by multikey quicksort and compares neighbours: equal runs are repeats.
 3. Runs that share only their anchor with another document lie at the edge of a
-   repeat.  Their bytes are fetched, and their windows compared one by one.
+   repeat.  Their bytes are fetched, and their windows compared one by one.  A
+   suffix that a splitter cuts has runs in several buckets, so the windows of all
+   its runs are compared across buckets, dealt by their hashes.
 4. Each stored file of texts gets the ranges found in it and cuts them out.
 """
 
@@ -40,15 +42,23 @@ MATCH_BYTES = 50
 ANCHOR_BYTES = 16
 # Suffixes sorted at once by a task, about 50 bytes each.
 BUCKET_SUFFIXES = 800_000
-# Documents whose suffixes the splitters are drawn from; they only balance the buckets.
+# Splitters are drawn from so many documents and one more for each bucket; they only balance the buckets.
 SPLITTER_DOCUMENTS = 2_000
-
-# A run of windows: leading 16 bytes of its suffix, hash of the bytes it spans, the
+# Longer texts are searched in pieces of so many bytes.
+PIECE_BYTES = 8_000_000
+# Parts of a bucket below this size are sorted in one go.
+SMALL_SORT = 30_000
+# Windows of cut suffixes that a task compares before it passes them on.
+HELD_WINDOWS = 2_000_000
+
+# A run of windows: leading 16 bytes of its suffix as two numbers that sort like them, hash of the bytes it spans, the
 # document's id and row in its file, where the run starts, the anchor's distance from there,
 # and the number of windows.
 RUN = np.dtype(
-    [("lead", ">u8"), ("next", ">u8"), ("span", "u8"), ("doc", "i8"), ("row", "u4"), ("start", "u4"), ("skip", "u1"), ("windows", "u1")]
+    [("lead", "u8"), ("next", "u8"), ("span", "u8"), ("doc", "i8"), ("row", "u4"), ("start", "u4"), ("skip", "u1"), ("windows", "u1")]
 )
+# One window of a run: hash of its bytes, the document's id and row in its file, and where it starts.
+WINDOW = np.dtype([("key", "u8"), ("doc", "i8"), ("row", "u4"), ("start", "u4")])
 # A range of bytes to remove.
 CUT = np.dtype([("row", "u4"), ("start", "u4"), ("end", "u4")])
 
@@ -101,10 +111,32 @@ def find_runs(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, rows: np.
     return runs
 
 
+def multikey_order(columns: list[np.ndarray]) -> np.ndarray:
+    """Positions that sort rows by the first column, then the next ones.
+
+    Multikey quicksort: parts below, at and above a pivot; only the rows at the pivot go on to the next column.
+    """
+    out = np.empty(len(columns[0]), dtype=np.int64)
+    # (first place in the order, rows, column)
+    todo = [(0, np.arange(len(out)), 0)]
+    while todo:
+        place, rows, depth = todo.pop()
+        if len(rows) <= SMALL_SORT or depth == len(columns) - 1:
+            out[place : place + len(rows)] = rows[np.lexsort([column[rows] for column in reversed(columns[depth:])])]
+            continue
+        values = columns[depth][rows]
+        sample = np.sort(values[:: 1 + len(values) // 64])
+        pivot = sample[len(sample) // 2]
+        for part, next_depth in ((values < pivot, depth), (values == pivot, depth + 1), (values > pivot, depth)):
+            todo.append((place, rows[part], next_depth))
+            place += int(part.sum())
+    return out
+
+
 def _suffix_order(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order of the suffixes, and where in it a new suffix and a new run start."""
-    lead, following, span = runs["lead"].astype("u8"), runs["next"].astype("u8"), runs["span"]
-    order = np.lexsort((runs["doc"], span, following, lead))
+    lead, following, span = runs["lead"], runs["next"], runs["span"]
+    order = multikey_order([lead, following, span, runs["doc"]])
     new_suffix, new_run = np.ones(len(runs), dtype=bool), np.ones(len(runs), dtype=bool)
     lead, following, span = lead[order], following[order], span[order]
     new_suffix[1:] = (lead[1:] != lead[:-1]) | (following[1:] != following[:-1])
@@ -139,15 +171,34 @@ def _for_file(file: str, kind: str, records: np.ndarray) -> dict:
     return {"file": file, "bucket": group, "kind": kind, "records": _squeeze(records)}
 
 
+def _places(runs: np.ndarray) -> np.ndarray:
+    """Where each run belongs among all: its sixteen leading bytes, then its hash."""
+    keys = np.empty((len(runs), 3), dtype=">u8")
+    keys[:, 0], keys[:, 1], keys[:, 2] = runs["lead"], runs["next"], runs["span"]
+    return keys.view("S24").ravel()
+
+
 def _bucket_of(runs: np.ndarray, splitters: np.ndarray) -> np.ndarray:
-    return np.searchsorted(splitters, _leading(runs), side="right")
+    return np.searchsorted(splitters, _places(runs), side="right")
 
 
-def _leading(runs: np.ndarray) -> np.ndarray:
-    """The sixteen leading bytes of each suffix, in an order that numpy can search."""
-    both = np.empty((len(runs), 2), dtype=">u8")
-    both[:, 0], both[:, 1] = runs["lead"], runs["next"]
-    return both.view("S16").ravel()
+def _is_cut(runs: np.ndarray, splitters: np.ndarray) -> np.ndarray:
+    """Whether a run's suffix is that of a splitter, so that its runs can lie in several buckets."""
+    if not len(splitters):
+        return np.zeros(len(runs), dtype=bool)
+    suffixes, own = splitters.astype("S16"), _places(runs).astype("S16")
+    return suffixes[np.minimum(np.searchsorted(suffixes, own), len(suffixes) - 1)] == own
+
+
+def _pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, start in the text, bytes, row offsets); long texts come in pieces that share no window."""
+    for first, data, offsets in text_slices(texts):
+        if len(offsets) > 2 or len(data) <= PIECE_BYTES:
+            yield first, 0, data, offsets
+            continue
+        for start in range(0, len(data) - MATCH_BYTES + 1, PIECE_BYTES):
+            piece = data[start : start + PIECE_BYTES + MATCH_BYTES - 1]
+            yield first, start, piece, np.array([0, len(piece)])
 
 
 def _runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
@@ -161,9 +212,10 @@ def _runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarra
         edges = [0, *(np.flatnonzero(codes[1:] != codes[:-1]) + 1), len(codes)]
         for begin, end in zip(edges[:-1], edges[1:]):
             file, held, size = files.dictionary[int(codes[begin])].as_py(), [np.zeros(0, dtype=RUN)], 0
-            for first, data, offsets in text_slices(batch.column(1).slice(begin, end - begin)):
+            for first, start, data, offsets in _pieces(batch.column(1).slice(begin, end - begin)):
                 span = slice(begin + first, begin + first + len(offsets) - 1)
                 runs = find_runs(data, offsets, docs[span], rows[span])
+                runs["start"] += np.uint32(start)
                 held.append(runs[np.isin(runs["row"], rows[span][known[span]])] if not known[span].all() else runs)
                 size += len(runs)
                 if size > BUCKET_SUFFIXES:
@@ -174,26 +226,31 @@ def _runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarra
 
 
 def _splitters(store: DataFrame, n_docs: int, n_bytes: int) -> np.ndarray:
-    """Leading bytes that cut all suffixes into buckets of about equal size."""
+    """Places that cut all runs into buckets of about equal size."""
     buckets = 1 + n_bytes // (17 * BUCKET_SUFFIXES)
     if buckets == 1:
-        return np.zeros(0, dtype="S16")
+        return np.zeros(0, dtype="S24")
 
-    def leading(batches):
+    def places(batches):
         for _, runs in _runs_of(batches):
             # Every eighth suffix of a sampled text is enough.
-            yield pa.RecordBatch.from_arrays([pa.array(_leading(runs[::8]).tolist(), pa.binary())], ["lead"])
+            yield pa.RecordBatch.from_arrays([pa.array(_places(runs[::8]).tolist(), pa.binary())], ["place"])
 
-    sample = store.sample(min(1.0, SPLITTER_DOCUMENTS / n_docs), seed=1).mapInArrow(leading, "lead binary")
-    found = np.sort(np.array([bytes(row.lead) for row in sample.toLocalIterator()], dtype="S16"))
+    sample = store.sample(min(1.0, (SPLITTER_DOCUMENTS + buckets) / n_docs), seed=1).mapInArrow(places, "place binary")
+    found = np.sort(np.array([bytes(row.place) for row in sample.toLocalIterator()], dtype="S24"))
     return np.unique(found[np.linspace(0, len(found) - 1, buckets + 1).astype(int)[1:-1]]) if len(found) else found
 
 
-def _sort_suffixes(parts: list[tuple[str, np.ndarray]]) -> list[dict]:
+def _side_by_side(parts: list[tuple[str, np.ndarray]]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The files' names, each record's position among them, and the records."""
+    numbers = {file: i for i, file in enumerate(sorted({file for file, _ in parts}))}
+    files = np.repeat([numbers[file] for file, _ in parts], [len(records) for _, records in parts])
+    return list(numbers), files, np.concatenate([records for _, records in parts])
+
+
+def _sort_suffixes(parts: list[tuple[str, np.ndarray]], splitters: np.ndarray) -> list[dict]:
     """Repeats among a bucket's runs, and the runs whose windows must be compared one by one."""
-    names = sorted({file for file, _ in parts})
-    files = np.concatenate([np.full(len(runs), names.index(file)) for file, runs in parts])
-    runs = np.concatenate([runs for _, runs in parts])
+    names, files, runs = _side_by_side(parts)
     order, new_suffix, new_run = _suffix_order(runs)
     runs, files = runs[order], files[order]
     smallest = runs["doc"][new_run][np.cumsum(new_run) - 1]
@@ -202,35 +259,60 @@ def _sort_suffixes(parts: list[tuple[str, np.ndarray]]) -> list[dict]:
     starts = np.flatnonzero(new_suffix)
     several_runs = np.add.reduceat(new_run.astype(int), starts) > 1
     several_docs = np.minimum.reduceat(runs["doc"], starts) < np.maximum.reduceat(runs["doc"], starts)
-    edges = ~repeats & (several_runs & several_docs)[suffix]
+    # A cut suffix can have other runs and documents in the buckets beside this one.
+    edges = ~repeats & ((several_runs & several_docs) | _is_cut(runs[starts], splitters))[suffix]
     out = []
     for kind, flags, change in (("cuts", repeats, _whole), ("edges", edges, lambda x: x)):
         out += [_for_file(names[f], kind, change(runs[flags][own])) for f, own in _dealt(runs[flags], files[flags])]
     return out
 
 
-def _compare_windows(parts: list[tuple[str, np.ndarray, bytes]]) -> list[dict]:
-    """Windows that also start in a smaller document, among runs given with their bytes."""
-    names = sorted({file for file, *_ in parts})
-    files = np.concatenate([np.full(len(runs), names.index(file)) for file, runs, _ in parts])
-    runs = np.concatenate([runs for _, runs, _ in parts])
-    data = np.frombuffer(b"".join(context for *_, context in parts), dtype=np.uint8)
+def _windows(runs: np.ndarray, context: bytes) -> np.ndarray:
+    """All windows of runs whose bytes lie one after the other in ``context``."""
     counts = runs["windows"].astype(np.int64)
     spans = counts + MATCH_BYTES - 1
     run = np.repeat(np.arange(len(runs)), counts)
     number = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = (np.cumsum(spans) - spans)[run] + number
-    keys, docs = RangeHash(data).of(starts, starts + MATCH_BYTES), runs["doc"][run]
-    order = np.lexsort((docs, keys))
-    new = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])
-    repeats = np.zeros(len(run), dtype=bool)
-    repeats[order] = docs[order] > docs[order][new][np.cumsum(new) - 1]
-    hit = np.flatnonzero(repeats)
-    cuts = np.empty(len(hit), dtype=CUT)
-    cuts["row"] = runs["row"][run[hit]]
-    cuts["start"] = runs["start"][run[hit]] + number[hit]
-    cuts["end"] = cuts["start"] + np.uint32(MATCH_BYTES)
-    return [_for_file(names[f], "cuts", cuts[own]) for f, own in _dealt(cuts, files[run[hit]])]
+    found = np.empty(len(run), dtype=WINDOW)
+    found["key"] = RangeHash(np.frombuffer(context, dtype=np.uint8)).of(starts, starts + MATCH_BYTES)
+    found["doc"], found["row"], found["start"] = runs["doc"][run], runs["row"][run], runs["start"][run] + number
+    return found
+
+
+def _has_smaller(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has the same key."""
+    repeats = np.zeros(len(keys), dtype=bool)
+    if len(keys):
+        order = np.lexsort((docs, keys))
+        keys, docs = keys[order], docs[order]
+        new = np.concatenate([[True], keys[1:] != keys[:-1]])
+        repeats[order] = docs > docs[new][np.cumsum(new) - 1]
+    return repeats
+
+
+def _window_cuts(windows: np.ndarray) -> np.ndarray:
+    cuts = np.empty(len(windows), dtype=CUT)
+    cuts["row"], cuts["start"], cuts["end"] = windows["row"], windows["start"], windows["start"] + np.uint32(MATCH_BYTES)
+    return cuts
+
+
+def _compare_windows(parts: list[tuple[str, np.ndarray]]) -> list[dict]:
+    """The windows that also start in a smaller document."""
+    names, files, windows = _side_by_side(parts)
+    repeats = _has_smaller(windows["key"], windows["doc"])
+    cuts, files = _window_cuts(windows[repeats]), files[repeats]
+    return [_for_file(names[f], "cuts", cuts[own]) for f, own in _dealt(cuts, files)]
+
+
+def _by_hash(file: str, windows: np.ndarray, splitters: np.ndarray) -> Iterator[dict]:
+    """Windows of cut suffixes, dealt by hash; of equal ones only the smallest document's go on."""
+    repeats = _has_smaller(windows["key"], windows["doc"])
+    yield _for_file(file, "cuts", _window_cuts(windows[repeats]))
+    windows = windows[~repeats]
+    buckets = len(splitters) + 1
+    for bucket, part in _dealt(windows, (windows["key"] % np.uint64(buckets)).astype(np.int64)):
+        yield {"file": file, "bucket": buckets + bucket, "kind": "hashes", "records": _squeeze(windows[part])}
 
 
 def _texts(path: str) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -244,8 +326,9 @@ def _texts(path: str) -> Iterator[tuple[int, pa.RecordBatch]]:
 
 
 def _contexts(file: str, path: str, edges: np.ndarray, splitters: np.ndarray) -> Iterator[dict]:
-    """The bytes of a file's runs, dealt to the same buckets as their suffixes."""
+    """The bytes of a file's runs, dealt to the same buckets as their suffixes; of cut suffixes the windows."""
     edges = edges[np.argsort(edges["row"], kind="stable")]
+    held, size = [np.zeros(0, dtype=WINDOW)], 0
     for row, batch in _texts(path):
         own = edges[np.searchsorted(edges["row"], row) : np.searchsorted(edges["row"], row + len(batch))]
         if not len(own):
@@ -256,28 +339,37 @@ def _contexts(file: str, path: str, edges: np.ndarray, splitters: np.ndarray) ->
             if at != last:
                 last, text = at, texts[at - row].as_py()
             pieces.append(text[start : start + windows + MATCH_BYTES - 1])
-        for bucket, part in _dealt(own, _bucket_of(own, splitters)):
-            context = zstandard.compress(b"".join(pieces[i] for i in part), 1)
-            yield {"file": file, "bucket": bucket, "kind": "windows", "records": _squeeze(own[part]), "context": context}
+        cut = _is_cut(own, splitters)
+        held.append(_windows(own[cut], b"".join(pieces[i] for i in np.flatnonzero(cut))))
+        size += len(held[-1])
+        if size > HELD_WINDOWS:
+            yield from _by_hash(file, np.concatenate(held), splitters)
+            held, size = [np.zeros(0, dtype=WINDOW)], 0
+        whole = np.flatnonzero(~cut)
+        for bucket, part in _dealt(own[whole], _bucket_of(own[whole], splitters)):
+            context = zstandard.compress(b"".join(pieces[i] for i in whole[part]), 1)
+            yield {"file": file, "bucket": bucket, "kind": "runs", "records": _squeeze(own[whole][part]), "context": context}
+    yield from _by_hash(file, np.concatenate(held), splitters)
 
 
 def _cut(batch: pa.RecordBatch, row: int, cuts: np.ndarray) -> pa.RecordBatch:
-    """Takes the ranges out of a batch of texts and counts what went."""
+    """Takes the ranges, sorted by row and start, out of a batch of texts and counts what went."""
+    own = cuts[slice(*np.searchsorted(cuts["row"], [row, row + len(batch)]))]
+    rows = own["row"].astype(np.int64) - row
+    # Joins ranges that touch: each text has its own stretch of 2**32 places.
+    reach = np.maximum.accumulate((rows << 32) + own["end"])
+    first = np.flatnonzero(np.concatenate([[True], (rows[1:] << 32) + own["start"][1:] > reach[:-1]])[: len(own)])
+    edges = np.empty((len(first), 2), dtype=np.int64)
+    edges[:, 0] = own["start"][first]
+    edges[:, 1] = reach[np.append(first[1:], len(own))[: len(first)] - 1] & 0xFFFFFFFF
+    bounds = np.searchsorted(rows[first], np.arange(len(batch) + 1))
     columns: dict[str, list] = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
-    for first, data, offsets in text_slices(batch["text"]):
-        begin, end = np.searchsorted(cuts["row"], [row + first, row + first + len(offsets) - 1])
-        own = cuts[begin:end]
-        base = offsets[own["row"].astype(np.int64) - row - first]
-        steps = np.zeros(len(data) + 1, dtype=np.int64)
-        np.add.at(steps, base + own["start"], 1)
-        np.add.at(steps, base + own["end"], -1)
-        gone = np.cumsum(steps[:-1]) > 0
-        for a, b in zip(offsets[:-1], offsets[1:]):
-            part = gone[a:b]
-            columns["n_bytes"].append(int(b - a))
-            columns["n_removed"].append(int(part.sum()))
-            columns["n_spans"].append(int((part[1:] & ~part[:-1]).sum() + part[:1].sum()))
-            columns["kept"].append(data[a:b][~part].tobytes())
+    for text, a, b in zip(batch["text"], bounds[:-1], bounds[1:]):
+        data = text.as_py()
+        places = [0, *edges[a:b].ravel().tolist(), len(data)]
+        kept = b"".join(data[x:y] for x, y in zip(places[::2], places[1::2]))
+        for name, value in zip(columns, (len(data), len(data) - len(kept), int(b - a), kept)):
+            columns[name].append(value)
     kinds = {"kept": pa.binary()}
     return pa.RecordBatch.from_arrays(
         [batch["doc_id"], batch["rest"], *(pa.array(v, kinds.get(k, pa.int64())) for k, v in columns.items())],
@@ -314,11 +406,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def find(batches):
         for file, runs in _runs_of(batches):
-            order = np.lexsort((runs["doc"], runs["span"]))
-            new = np.concatenate([[True], runs["span"][order][1:] != runs["span"][order][:-1]])[: len(runs)]
-            repeats = np.zeros(len(runs), dtype=bool)
-            if len(runs):
-                repeats[order] = runs["doc"][order] > runs["doc"][order][new][np.cumsum(new) - 1]
+            repeats = _has_smaller(runs["span"], runs["doc"])
             rows = [_for_file(file, "cuts", _whole(runs[repeats]))]
             runs = runs[~repeats]
             for bucket, part in _dealt(runs, _bucket_of(runs, splitters)):
@@ -329,20 +417,28 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         rows = table.to_pylist()
         runs = [(r["file"], _restore(r["records"], RUN)) for r in rows if r["kind"] == "runs"]
         passing = [r for r in rows if r["kind"] != "runs"]
-        return pa.Table.from_pylist([*passing, *(_sort_suffixes(runs) if runs else [])], schema=ROWS)
+        return pa.Table.from_pylist([*passing, *(_sort_suffixes(runs, splitters) if runs else [])], schema=ROWS)
 
-    def fetch(table: pa.Table) -> pa.Table:
-        file = table["file"][0].as_py()
-        edges = np.concatenate([_restore(x.as_py(), RUN) for x in table["records"]])
-        return pa.Table.from_pylist(list(_contexts(file, f"{folder}/{file}", edges, splitters)), schema=ROWS)
+    def fetch(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file = key[0].as_py()
+        edges = np.concatenate([_restore(x.as_py(), RUN) for batch in batches for x in batch["records"]])
+        for row in _contexts(file, f"{folder}/{file}", edges, splitters):
+            yield pa.RecordBatch.from_pylist([row], schema=ROWS)
 
     def compare(table: pa.Table) -> pa.Table:
-        parts = [(r["file"], _restore(r["records"], RUN), zstandard.decompress(r["context"])) for r in table.to_pylist()]
-        return pa.Table.from_pylist(_compare_windows(parts), schema=ROWS)
+        passing, parts = [], []
+        for r in table.to_pylist():
+            if r["kind"] == "cuts":
+                passing.append(r)
+            elif r["kind"] == "hashes":
+                parts.append((r["file"], _restore(r["records"], WINDOW)))
+            else:
+                parts.append((r["file"], _windows(_restore(r["records"], RUN), zstandard.decompress(r["context"]))))
+        return pa.Table.from_pylist([*passing, *(_compare_windows(parts) if parts else [])], schema=ROWS)
 
     def cut(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.concatenate([_restore(x.as_py(), CUT) for batch in batches for x in batch.column(1)])
-        cuts = cuts[np.argsort(cuts["row"], kind="stable")]
+        cuts = cuts[np.lexsort((cuts["start"], cuts["row"]))]
         for row, batch in _texts(f"{folder}/{key[0].as_py()}"):
             yield _cut(batch, row, cuts)
 
