@@ -38,6 +38,16 @@ def test_round_trip(spark, monkeypatch):
     assert {r.page_id for r in one} == {p[0] for p in pages[:40] if p[1] == "http://site1.example.com/p1"}
 
 
+def test_url_with_many_captures(spark, monkeypatch):
+    monkeypatch.setattr(archive, "BLOCK_RECORDS", 5)
+    monkeypatch.setattr(archive, "SHARD_RECORDS", 40)
+    monkeypatch.setattr(archive, "FOUND_AT_ONCE", 7)
+    pages = spark.createDataFrame([(i, "http://a.b/" if i % 10 else f"http://a.b/{i}", f"page {i}") for i in range(300)], "page_id long, url string, html string")
+    stored = write_archive(pages)
+    found = look_up(stored, pages.select("url")).collect()
+    assert sorted(r.page_id for r in found) == list(range(300))
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     stored = write_archive(pages)

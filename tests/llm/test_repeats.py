@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tickerflow.llm import repeats
@@ -54,10 +56,45 @@ def test_multikey_order(monkeypatch):
     assert not len(multikey_order([column[:0] for column in columns]))
 
 
-@pytest.mark.parametrize("bucket, piece", [(800_000, 8_000_000), (40, 8_000_000), (40, 70)])
-def test_removed_ranges_match_brute_force(spark, monkeypatch, bucket, piece):
+def runs_of(texts):
+    """The runs found in a stored file that holds ``texts`` in order, with doc_ids from 1."""
+    ids = list(range(1, len(texts) + 1))
+    columns = [pa.array(ids), pa.array(texts, pa.binary()), pa.array(["f"] * len(ids)), pa.array([i - 1 for i in ids])]
+    return np.concatenate([runs for _, runs in repeats._runs_of([pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "file", "row"])])])
+
+
+def test_pieces_of_long_texts_have_all_windows(monkeypatch):
+    text = made_up_documents()[-1][1].encode()
+    anchors = lambda runs: sorted((int(r["start"]) + i, int(r["start"]) + int(r["skip"])) for r in runs for i in range(r["windows"]))
+    whole = anchors(runs_of([text]))
+    assert [start for start, _ in whole] == list(range(len(text) - 49))
+    for piece in (1, 70, len(text) - 50, len(text) - 49):
+        monkeypatch.setattr(repeats, "PIECE_BYTES", piece)
+        assert anchors(runs_of([text])) == whole
+
+
+@pytest.mark.parametrize("held", [2_000_000, 10])
+def test_windows_of_cut_suffixes(monkeypatch, tmp_path, held):
+    """Every repeated window is found, however many a task holds before it passes them on."""
+    monkeypatch.setattr(repeats, "HELD_WINDOWS", held)
+    rng = random.Random(9)
+    texts = [b"the same forty bytes stand in each document" + bytes(rng.choices(b"xyz", k=12)) for _ in range(2_500)]
+    pq.write_table(pa.table({"text": pa.array(texts, pa.binary())}), tmp_path / "f")
+    runs = runs_of(texts)
+    # Each suffix is that of a splitter.
+    splitters = np.unique(repeats._places(runs))
+    rows = list(repeats._contexts("f", str(tmp_path / "f"), runs, splitters))
+    hashes = [("f", repeats._restore(r["records"], repeats.WINDOW)) for r in rows if r["kind"] == "hashes"]
+    rows = [r for r in rows if r["kind"] == "cuts"] + repeats._compare_windows(hashes)
+    found = {(int(c["row"]), int(c["start"])) for r in rows for c in repeats._restore(r["records"], repeats.CUT)}
+    first = {}
+    windows = [(row, i, text[i : i + 50]) for row, text in enumerate(texts) for i in range(len(text) - 49)]
+    assert found == {(row, i) for row, i, window in windows if first.setdefault(window, row) < row}
+
+
+@pytest.mark.parametrize("bucket", [800_000, 40])
+def test_removed_ranges_match_brute_force(spark, monkeypatch, bucket):
     monkeypatch.setattr(repeats, "BUCKET_SUFFIXES", bucket)
-    monkeypatch.setattr(repeats, "PIECE_BYTES", piece)
     rows = made_up_documents()
     docs = spark.createDataFrame([(d, t, 1, "k") for d, t in rows], "doc_id long, text string, n_bytes int, kept string")
     got = without_repeats(docs.repartition(4)).collect()
@@ -68,7 +105,6 @@ def test_removed_ranges_match_brute_force(spark, monkeypatch, bucket, piece):
 def test_passage_shared_by_most_documents(spark, monkeypatch):
     """Its suffixes fill several buckets, and what stands beside it differs in every document."""
     monkeypatch.setattr(repeats, "BUCKET_SUFFIXES", 30)
-    monkeypatch.setattr(repeats, "HELD_WINDOWS", 200)
     rng = random.Random(3)
     own = lambda: "".join(rng.choice("abcdefgh ") for _ in range(rng.randrange(40, 90)))
     passage = own() + own()

@@ -155,16 +155,16 @@ def _write_index(entries: DataFrame, folder: str) -> tuple[tuple[str, str], ...]
     """Sorts the entries into shards of compressed blocks; returns each shard's first key and name."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, directory, offset, held = f"index-{uuid.uuid4().hex}", [], 0, []
+        name, directory, offset, held, last = f"index-{uuid.uuid4().hex}", [], 0, [], ""
         system, place = locate(f"{folder}/{name}")
         with system.open_output_stream(f"{place}.blocks", compression=None) as out:
 
             def flush():
-                nonlocal offset, held
+                nonlocal offset, held, last
                 packed = gzip.compress("\n".join(json.dumps(list(e.values())) for e in held).encode(), 6, mtime=0)
                 out.write(packed)
                 directory.append([held[0]["url_key"], offset, len(packed)])
-                offset, held = offset + len(packed), []
+                offset, held, last = offset + len(packed), [], held[-1]["url_key"]
 
             for batch in batches:
                 for entry in batch.to_pylist():
@@ -176,12 +176,13 @@ def _write_index(entries: DataFrame, folder: str) -> tuple[tuple[str, str], ...]
         with system.open_output_stream(f"{place}.directory", compression=None) as out:
             out.write(json.dumps(directory).encode())
         if directory:
-            yield pa.RecordBatch.from_arrays([pa.array([directory[0][0]]), pa.array([name])], ["first", "shard"])
+            yield pa.RecordBatch.from_pylist([{"first": directory[0][0], "last": last, "shard": name}])
 
     shards = 1 + entries.count() // SHARD_RECORDS
     ordered = entries.repartitionByRange(shards, "url_key", "page_id", "file", "offset").sortWithinPartitions("url_key", "page_id", "file", "offset")
-    named = written(ordered.mapInArrow(index, "first string, shard string"), "shards")
-    return tuple(sorted((row.first, row.shard) for row in named.toLocalIterator()))
+    named = written(ordered.mapInArrow(index, "first string, last string, shard string"), "shards")
+    # Of shards that begin with the same much-captured URL, the one that goes on to other URLs comes last.
+    return tuple((first, shard) for first, _, shard in sorted(map(tuple, named.toLocalIterator())))
 
 
 class _Shard:
@@ -208,6 +209,10 @@ class _Shard:
             block += 1
 
 
+# A task passes on what it found after so many captures, as one URL can have any number of them.
+FOUND_AT_ONCE = 4096
+
+
 def look_up(archive: Archive, urls: DataFrame) -> DataFrame:
     """Where the captures of ``urls`` (url) lie: (url_key, page_id, file, offset, length), each once.
 
@@ -231,7 +236,11 @@ def look_up(archive: Archive, urls: DataFrame) -> DataFrame:
             for key, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if own != number:
                     number, shard = own, _Shard(archive.folder, archive.shards[own][1])
-                found += shard.entries(key)
+                for entry in shard.entries(key):
+                    found.append(entry)
+                    if len(found) == FOUND_AT_ONCE:
+                        yield pa.RecordBatch.from_pylist(found, schema=ENTRIES)
+                        found = []
             yield pa.RecordBatch.from_pylist(found, schema=ENTRIES)
 
     wanted = urls.select(F.col("url").cast("string").alias("url")).mapInArrow(route, "url_key string, shard int").distinct()
