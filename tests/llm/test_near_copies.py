@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
+from tickerflow.llm import near_copies
 from tickerflow.llm.near_copies import near_copy_groups
 
 SCHEMA = "doc_id long, text string, component_id string, n_shingles string"
@@ -78,3 +80,27 @@ def test_one_id_with_a_blank_and_a_full_text(spark):
     rows = [(1, "a b c d e f", "", ""), (1, "", "", ""), (2, "a b c d e f g", "", ""), (3, None, "", "")]
     got = near_copy_groups(spark.createDataFrame(rows, SCHEMA), min_percent=60).collect()
     assert sorted(tuple(r) for r in got) == [(1, 0, 1), (1, 2, 1), (2, 3, 1), (3, 0, 3)]
+
+
+def test_a_region_of_unrelated_documents_compares_few_pairs(monkeypatch):
+    rng = np.random.default_rng(3)
+    passage = np.arange(20, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([passage, rng.integers(100, 1 << 60, 80).astype(np.uint64)])) for _ in range(300)]
+    sets += [np.unique(np.append(s[:-1], np.uint64(50 + i))) for i, s in enumerate(sets[:5])]
+    compared = []
+    add = np.add.reduceat
+
+    class Counting:
+        def __getattr__(self, name):
+            return getattr(np, name)
+
+        class add:
+            @staticmethod
+            def reduceat(values, places):
+                compared.append(len(places))
+                return add(values, places)
+
+    monkeypatch.setattr(near_copies, "np", Counting())
+    links = near_copies.spanning_links(np.arange(305), sets, np.zeros(305, dtype=bool), 80)
+    assert {tuple(sorted(link)) for link in links} == {(i, 300 + i) for i in range(5)}
+    assert sum(compared) < 305

@@ -8,17 +8,18 @@ bound distances between other documents.  The join runs in four steps:
 2. *Regions.*  Two similar documents share some of their rarest shingles: with
    a similarity of 0.8, at least k of the rarest fifth plus k.  A document that
    meets others in fewer than k (a fortieth of its set) is done, which leaves a
-   small part of a corpus.  Among the rest, the smallest document with a shingle
-   is the pivot of all others that have it, so both ends of every link lie in
-   one region.
+   small part of a corpus.  Each of the rest can do without its k - 1 most
+   frequent ones.  The smallest document with a shingle is the pivot of all others
+   that have it, so both ends of every link lie in one region.
 3. *Windows.*  A region too large for one task is cut into rings by distance
    to its pivot.  By the triangle inequality linked documents lie in the same
    or neighbouring rings, so documents are copied to the neighbours' blocks
    only, and never among those that all link to the pivot.
-4. *Local joins.*  Within a region a pivot is compared with all others and
-   takes in those it links to; what stays outside is joined the same way with
-   the next pivot, until one group is left.  The links that come out span the
-   groups, so a group of n documents yields n - 1 rows.
+4. *Local joins.*  Within a region a pivot is compared with all others that
+   have one of its rarest shingles there, and takes in those it links to; what
+   stays outside is joined the same way with the next pivot, until one group is
+   left.  The links that come out span the groups, so a group of n documents
+   yields n - 1 rows.
 
 Rarity comes from a count sketch of fixed size over all shingles.  It decides
 only which shingles are tried first, never whether a link is found.
@@ -32,7 +33,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.llm.components import components
@@ -148,9 +149,10 @@ def _described(docs: DataFrame, size: int, percent: int, levels_path: str) -> Da
 
 
 def _shared(posts: DataFrame) -> DataFrame:
-    """(shingle, pivot) for shingles that several documents have."""
-    cells = posts.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    return cells.where("pivot < last").select("shingle", "pivot")
+    """(shingle, pivot, spread) for shingles that several documents have: the smallest one and how many rows."""
+    spread = F.count("*").alias("spread")
+    cells = posts.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"), spread)
+    return cells.where("pivot < last").select("shingle", "pivot", "spread")
 
 
 def _regions(first: DataFrame, percent: int) -> DataFrame:
@@ -160,28 +162,55 @@ def _regions(first: DataFrame, percent: int) -> DataFrame:
     needed = F.expr(f"1 + n_shingles * {int(percent)} div 3200")
     able = met.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("n")).where(F.col("n") >= needed)
     met = met.join(able.select("doc_id"), "doc_id", "left_semi")
-    members = written(met.join(_shared(met), "shingle").select("pivot", "doc_id", "n_shingles").distinct(), "members")
+    # Linked documents share that many, so they still meet if each drops all but one of them, the most frequent first.
+    own = Window.partitionBy("doc_id", "n_shingles").orderBy(F.desc("spread"), "shingle")
+    kept = met.join(_shared(met), "shingle").withColumn("place", F.row_number().over(own)).where(F.col("place") >= needed)
+    members = written(kept.select("pivot", "doc_id", "n_shingles").distinct(), "members")
     # A pivot that lies in the region of a smaller one hands its own region over, so that
     # the many pivots of one large group do not each hold the whole group.
     tops = members.groupBy("doc_id").agg(F.min("pivot").alias("top")).withColumnRenamed("doc_id", "pivot")
-    return members.join(tops, "pivot").select(F.col("top").alias("pivot"), "doc_id", "n_shingles").distinct()
+    top = F.least("top", "pivot").alias("pivot")
+    return members.join(tops, "pivot", "left").select(top, "doc_id", "n_shingles").distinct()
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of several ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class _Region:
-    """Shingle sets side by side, to intersect one with all others at once."""
+    """Shingle sets side by side, rare shingles first, with an index of those that linked sets must share."""
 
-    def __init__(self, sets: list[np.ndarray]):
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.percent = percent
         self.sizes = np.array([len(s) for s in sets])
         self.starts = np.cumsum(self.sizes) - self.sizes
-        distinct, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
-        self._in_pivot = np.zeros(len(distinct), dtype=np.int32)
-
-    def linked(self, pivot: int, percent: int) -> np.ndarray:
+        _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        ranks = np.empty(len(counts), dtype=np.int64)
+        ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        owners = np.repeat(np.arange(len(sets)), self.sizes)
+        self.codes = np.sort((owners << 32) | ranks[codes]) & 0xFFFFFFFF
+        self._in_pivot = np.zeros(len(counts), dtype=np.int32)
+        # Sets that share none of these differ in too many others.
+        self.leading = self.sizes + (-percent * self.sizes // 100) + 1
+        places = _ranges(self.starts, self.leading)
+        self._holders = owners[places][np.argsort(self.codes[places], kind="stable")]
+        self._n_holders = np.bincount(self.codes[places], minlength=len(counts))
+        self._first_holder = np.cumsum(self._n_holders) - self._n_holders
+
+    def linked(self, pivot: int, wanted: np.ndarray) -> np.ndarray:
+        """Which of the ``wanted`` sets (a flag each) link to the pivot."""
         own = self.codes[self.starts[pivot] : self.starts[pivot] + self.sizes[pivot]]
+        leading = own[: self.leading[pivot]]
+        others = self._holders[_ranges(self._first_holder[leading], self._n_holders[leading])]
+        others = np.unique(others[wanted[others]])
+        if not len(others):
+            return others
+        sizes = self.sizes[others]
         self._in_pivot[own] = 1
-        common = np.add.reduceat(self._in_pivot[self.codes], self.starts)
+        common = np.add.reduceat(self._in_pivot[self.codes[_ranges(self.starts[others], sizes)]], np.cumsum(sizes) - sizes)
         self._in_pivot[own] = 0
-        return 100 * common >= percent * (self.sizes + self.sizes[pivot] - common)
+        return others[100 * common >= self.percent * (sizes + self.sizes[pivot] - common)]
 
 
 def spanning_links(ids: np.ndarray, sets: list[np.ndarray], known: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -191,23 +220,30 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], known: np.ndarray, p
     settles all its own pairs; the search ends when the documents that were
     not pivots yet all belong to one group.
     """
-    region = _Region(sets)
+    if len(ids) < 2:
+        return []
+    region = _Region(sets, percent)
     group = np.arange(len(ids))
     if known.any():
         group[known] = np.flatnonzero(known)[0]
     open_docs = np.ones(len(ids), dtype=bool)
+    # Per group, how many of its documents were not pivots yet.
+    waiting = np.bincount(group, minlength=len(ids))
     found = []
     while True:
-        groups, sizes = np.unique(group[open_docs], return_counts=True)
+        groups = np.flatnonzero(waiting)
         if len(groups) < 2:
             return found
         # From the smallest group: its pairs with all others are the fewest to settle.
-        pivot = int(np.flatnonzero(open_docs & (group == groups[np.argmin(sizes)]))[0])
+        own = groups[np.argmin(waiting[groups])]
+        pivot = int(np.argmax(open_docs & (group == own)))
         open_docs[pivot] = False
-        for other in np.unique(group[region.linked(pivot, percent)]):
-            if other != group[pivot]:
-                found.append((int(ids[pivot]), int(ids[other])))
-                group[group == other] = group[pivot]
+        waiting[own] -= 1
+        for other in np.unique(group[region.linked(pivot, group != own)]):
+            found.append((int(ids[pivot]), int(ids[other])))
+            group[group == other] = own
+            waiting[own] += waiting[other]
+            waiting[other] = 0
 
 
 def _placed_in_blocks(
@@ -225,7 +261,7 @@ def _placed_in_blocks(
         for ids, sets in _sets(batches, size):
             yield pa.RecordBatch.from_arrays([ids, _lists(sets)], ["doc_id", "shingles"])
 
-    active = small_side(members.select("doc_id").distinct(), "active")
+    active = small_side(members.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct(), "active")
     sets = docs.join(active, "doc_id", "left_semi").mapInArrow(shingle, "doc_id long, shingles array<long>")
     sets = written(sets, "sets")
     pivot_sets = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
