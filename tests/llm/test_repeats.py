@@ -73,6 +73,15 @@ def test_pieces_of_long_texts_have_all_windows(monkeypatch):
         assert anchors(runs_of([text])) == whole
 
 
+def test_texts_of_the_same_words_are_not_compared_window_by_window():
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgh", k=7)) for _ in range(30)]
+    runs = runs_of([" ".join(rng.choices(words, k=60)).encode() for _ in range(300)])
+    rows = repeats._sort_suffixes([("f", runs)], np.zeros(0, dtype="S24"))
+    edges = sum(len(repeats._restore(r["records"], repeats.RUN)) for r in rows if r["kind"] == "edges")
+    assert edges < len(runs) / 10
+
+
 @pytest.mark.parametrize("held", [2_000_000, 10])
 def test_windows_of_cut_suffixes(monkeypatch, tmp_path, held):
     """Every repeated window is found, however many a task holds before it passes them on."""

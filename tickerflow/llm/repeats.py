@@ -13,8 +13,10 @@ offsets, so no repeat is missed, and about one suffix in 17 is left.
 2. Splitters sampled from the suffixes range-partition the others by their
    leading bytes, and by run where many suffixes lead alike.  Each bucket sorts
    its suffixes by multikey quicksort and compares neighbours: equal runs are repeats.
-3. Runs that share only their anchor with another document lie at the edge of a
-   repeat.  Their bytes are fetched, and their windows compared one by one.  A
+3. A window has at least 17 bytes before or after its anchor.  Runs that share
+   those with another document can lie at the edge of a repeat.  Their bytes are
+   fetched, and their windows compared one by one; an anchor alone, which many
+   documents of a large corpus have, is not enough.  A
    suffix that a splitter cuts has runs in several buckets, so the windows of all
    its runs are compared across buckets, dealt by their hashes.
 4. Each stored file of texts gets the ranges found in it and cuts them out.
@@ -40,6 +42,8 @@ from tickerflow.session import new_work_dir
 
 MATCH_BYTES = 50
 ANCHOR_BYTES = 16
+# Every window has so many bytes before its anchor, or after it.
+SIDE_BYTES = (MATCH_BYTES - ANCHOR_BYTES) // 2
 # Suffixes sorted at once by a task, about 50 bytes each.
 BUCKET_SUFFIXES = 800_000
 # Splitters are drawn from so many documents and one more for each bucket; they only balance the buckets.
@@ -53,9 +57,10 @@ HELD_WINDOWS = 2_000_000
 
 # A run of windows: leading 16 bytes of its suffix as two numbers that sort like them, hash of the bytes it spans, the
 # document's id and row in its file, where the run starts, the anchor's distance from there,
-# and the number of windows.
+# the number of windows, and short hashes of the bytes before and after the anchor (0 if no window holds them).
 RUN = np.dtype(
     [("lead", "u8"), ("next", "u8"), ("span", "u8"), ("doc", "i8"), ("row", "u4"), ("start", "u4"), ("skip", "u1"), ("windows", "u1")]
+    + [("before", "u2"), ("after", "u2")]
 )
 # One window of a run: hash of its bytes, the document's id and row in its file, and where it starts.
 WINDOW = np.dtype([("key", "u8"), ("doc", "i8"), ("row", "u4"), ("start", "u4")])
@@ -108,6 +113,13 @@ def find_runs(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, rows: np.
     runs["span"] = ranges.of(starts, starts + sizes + MATCH_BYTES - 1)
     runs["doc"], runs["row"] = docs[text], rows[text]
     runs["start"], runs["skip"], runs["windows"] = starts - offsets[text], anchors - starts, sizes
+    ends = anchors + ANCHOR_BYTES
+    for side, held, begin, end in (
+        ("before", anchors - starts >= SIDE_BYTES, anchors - SIDE_BYTES, anchors),
+        ("after", starts + sizes - 1 + MATCH_BYTES - ends >= SIDE_BYTES, ends, ends + SIDE_BYTES),
+    ):
+        runs[side] = 0
+        runs[side][held] = ranges.of(begin[held], end[held]) % np.uint64(0xFFFF) + np.uint64(1)
     return runs
 
 
@@ -144,6 +156,20 @@ def _suffix_order(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return order, new_suffix, new_run
 
 
+def _side_shared(suffix: np.ndarray, side: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether another document has the same suffix with the same bytes beside it."""
+    shared = np.zeros(len(side), dtype=bool)
+    held = np.flatnonzero(side)
+    if len(held):
+        keys = (suffix[held].astype(np.int64) << 16) | side[held]
+        order = np.argsort(keys, kind="stable")
+        keys, docs = keys[order], docs[held][order]
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        several = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
+        shared[held[order]] = np.repeat(several, np.diff(np.append(starts, len(keys))))
+    return shared
+
+
 def _whole(runs: np.ndarray) -> np.ndarray:
     cuts = np.empty(len(runs), dtype=CUT)
     cuts["row"], cuts["start"] = runs["row"], runs["start"]
@@ -257,10 +283,12 @@ def _sort_suffixes(parts: list[tuple[str, np.ndarray]], splitters: np.ndarray) -
     repeats = runs["doc"] > smallest
     suffix = np.cumsum(new_suffix) - 1
     starts = np.flatnonzero(new_suffix)
-    several_runs = np.add.reduceat(new_run.astype(int), starts) > 1
-    several_docs = np.minimum.reduceat(runs["doc"], starts) < np.maximum.reduceat(runs["doc"], starts)
     # A cut suffix can have other runs and documents in the buckets beside this one.
-    edges = ~repeats & ((several_runs & several_docs) | _is_cut(runs[starts], splitters))[suffix]
+    edges = ~repeats & _is_cut(runs[starts], splitters)[suffix]
+    # Of equal runs the smallest document's stands for all.
+    rest = np.flatnonzero(~repeats & ~edges)
+    for side in ("before", "after"):
+        edges[rest] |= _side_shared(suffix[rest], runs[side][rest], runs["doc"][rest])
     out = []
     for kind, flags, change in (("cuts", repeats, _whole), ("edges", edges, lambda x: x)):
         out += [_for_file(names[f], kind, change(runs[flags][own])) for f, own in _dealt(runs[flags], files[flags])]
