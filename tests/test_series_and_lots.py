@@ -11,6 +11,7 @@ import pytest
 from tests.conftest import assert_same_rows, data_dir
 from tests.test_returns import rows
 from tickerflow import jobs
+from tickerflow.plans import contracts
 from tickerflow.plans.contracts import contract_series
 from tickerflow.plans.lots import lot_profit
 from tickerflow.plans.suggestions import ticker_suggestions
@@ -169,3 +170,14 @@ def test_ticker_suggestions(spark, folder):
     known = [t for t in {b["ticker"] for b in rows(folder, "minute_bars")} if t is not None]
     want = list(plain_suggestions([w["ticker"] for w in rows(folder, "watchlists")], known))
     assert_same_rows(jobs.ticker_suggestions(spark, data_dir(folder)).collect(), want)
+
+
+def test_a_crowded_minute_compares_few_prices(monkeypatch):
+    compared = []
+    monkeypatch.setattr(contracts, "round", lambda *args: compared.append(1) or round(*args), raising=False)
+    n = 300
+    prices = [100.0 + i for i in range(n)]
+    bars = [(100.25 + i, str(i)) for i in reversed(range(n))]
+    assert contracts.match_minute(bars, prices) == list(reversed(range(n)))
+    assert prices == [100.25 + i for i in range(n)]
+    assert len(compared) < 10 * n

@@ -7,8 +7,10 @@ follows one contract through the day.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import reduce
+from heapq import heappop, heappush
 from itertools import groupby, islice
 from operator import and_
 
@@ -16,11 +18,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.operators.joins import join_small, reliable_copy
+from tickerflow.operators.joins import join_small, reliable_copy, spread_by
 
 COLUMNS = ("transid", "ticker", "datetrans", "timetrans", "closeprice")
 SCHEMA = "transid string, ticker string, datetrans string, timetrans string, closeprice double, series int"
 ROWS_PER_BATCH = 10_000
+# Bars that one task matches, apart from those of a larger ticker-day.
+ROWS_PER_TASK = 200_000
+
+
+def _closest(price: float, levels: list[float], free: dict[float, list[int]]) -> tuple[float, int]:
+    """The smallest rounded distance from ``price`` to a free series, and the lowest series there."""
+    at = bisect_left(levels, price)
+    found = []
+    for side in (range(at - 1, -1, -1), range(at, len(levels))):
+        nearest = None
+        for i in side:
+            distance = round(abs(price - levels[i]), 2)
+            if nearest is not None and distance > nearest:
+                break
+            nearest = distance
+            found.append((distance, free[levels[i]][-1]))
+    return min(found)
 
 
 def match_minute(bars: list[tuple[float, str]], prices: list[float]) -> list[int]:
@@ -29,17 +48,33 @@ def match_minute(bars: list[tuple[float, str]], prices: list[float]) -> list[int
     ``prices`` has every series' last price; bars update theirs, and those
     left over open new series at the end.
     """
-    pairs = sorted(
-        (round(abs(price - last), 2), series, name, bar)
-        for bar, (price, name) in enumerate(bars)
-        for series, last in enumerate(prices)
-    )
+    waiting: dict[float, list[tuple[str, int]]] = {}
+    for bar, (price, name) in enumerate(bars):
+        waiting.setdefault(price, []).append((name, bar))
+    free: dict[float, list[int]] = {}
+    for series in reversed(range(len(prices))):
+        free.setdefault(prices[series], []).append(series)
+    levels = sorted(free)
+    # Only the best pair of every price waits here; the next one is sought when its series is gone.
+    pairs = []
+    for price, named in waiting.items():
+        named.sort(reverse=True)
+        if levels:
+            heappush(pairs, (*_closest(price, levels, free), *named[-1], price))
     taken: dict[int, int] = {}
     used: set[int] = set()
-    for _, series, _, bar in pairs:
-        if bar not in taken and series not in used:
+    while pairs and levels:
+        _, series, _, bar, price = heappop(pairs)
+        named = waiting[price]
+        if series not in used:
             taken[bar] = series
             used.add(series)
+            named.pop()
+            free[prices[series]].pop()
+            if not free[prices[series]]:
+                levels.remove(prices[series])
+        if named and levels:
+            heappush(pairs, (*_closest(price, levels, free), *named[-1], price))
     for bar in sorted(set(range(len(bars))) - set(taken), key=lambda bar: bars[bar]):
         taken[bar] = len(prices)
         prices.append(bars[bar][0])
@@ -85,7 +120,7 @@ def contract_series(bars: DataFrame) -> DataFrame:
             kinds = [pa.string()] * 4 + [pa.float64(), pa.int32()]
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*part), kinds)], [*COLUMNS, "series"])
 
-    days = several.where(complete).repartition("ticker", "datetrans")
+    days = spread_by(several.where(complete), ["ticker", "datetrans"], ROWS_PER_TASK)
     matched = days.sortWithinPartitions("ticker", "datetrans", "timetrans").select(*COLUMNS).mapInArrow(match, SCHEMA)
     columns = [*COLUMNS, "series"]
     return single.select(*columns).unionByName(incomplete.select(*columns)).unionByName(matched)
