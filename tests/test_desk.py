@@ -6,10 +6,12 @@ import datetime
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir
 from tests.test_returns import mean, percent, rows
 from tickerflow import jobs
+from tickerflow.plans import repairs
 from tickerflow.sources.bar_files import first_deliveries, latest_deliveries, parse_bar_lines
 from tickerflow.sources.schema import BAR_COLUMNS
 from tickerflow.sources.tables import load_bar_lines
@@ -51,6 +53,15 @@ def test_clean_bars(spark, folder):
     assert_same_rows(jobs.clean_bars(spark, data_dir(folder)).collect(), expected)
 
 
+def test_clean_bars_deals_more_bars_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repairs, "ROWS_PER_TASK", 10)
+    bars = spark.range(1_000).select(*(F.col("id").cast("string").alias(name) for name in BAR_COLUMNS))
+    notices = spark.createDataFrame([("3", "4")], "corrected_transid string, correction_transid string")
+    counts = [r["count"] for r in repairs.clean_bars(bars.union(bars), notices).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == 999
+    assert max(counts) < 30
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_missing_trading_days(spark, folder):
     expected = [

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.operators.joins import join_small
+from tickerflow.operators.joins import join_small, spread_by
 from tickerflow.sources.bar_files import parse_bar_lines
 from tickerflow.sources.schema import BAR_COLUMNS
 
+# Bars among which one task looks for copies.
+ROWS_PER_TASK = 500_000
+
 
 def clean_bars(bars: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every bar once, without those that a correction in the table replaces.
@@ -22,7 +25,8 @@ def clean_bars(bars: DataFrame, corrections: DataFrame) -> DataFrame:
     arrived = join_small(bars.select("transid"), sent, ["transid"], "left_semi").distinct()
     replaced = notices.join(arrived.withColumnRenamed("transid", "correction_transid"), "correction_transid", "left_semi")
     kept = join_small(bars, replaced.select(F.col("corrected_transid").alias("transid")).distinct(), ["transid"], "left_anti")
-    return kept.select(*BAR_COLUMNS).distinct()
+    # Copies share a transid.  Dealt by it first, no task has to tell apart more rows than fit in little memory.
+    return spread_by(kept.select(*BAR_COLUMNS), ["transid"], ROWS_PER_TASK, bars.count()).distinct()
 
 
 def redelivery_repairs(bar_lines: DataFrame) -> DataFrame:
